@@ -11,12 +11,14 @@ from pyspark.sql import SparkSession
 RESULTS_CONF = "vesselrisk.results.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "vesselrisk") -> SparkSession:
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "vesselrisk",
+                  driver_memory: str = "16g") -> SparkSession:
     """A session with the settings the jobs assume: AQE on, UTC clock, Arrow batches, no UI."""
     return (
         SparkSession.builder.master(master)
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
