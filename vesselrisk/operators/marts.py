@@ -131,3 +131,17 @@ def latest_near_event(zoned: DataFrame) -> DataFrame:
     return picked.select(
         "region", "vessel_id", "e.event_id", "e.start_ts", "e.lon", "e.lat", "e.mpa_id", "e.proximity_zone"
     )
+
+
+# Reference SQL (DuckDB, over the input tables registered as views) for the effort jobs.
+EFFORT_TOTALS_SQL = """
+select region, vessel_id, sum(hours) as total_fishing_hours
+from raw_effort_reports where vessel_id is not null
+group by region, vessel_id
+"""
+
+MONTHLY_EFFORT_SQL = """
+select region, vessel_id, report_month, lat, lon, sum(hours) as fishing_hours, count(*) as report_rows
+from raw_effort_reports where vessel_id is not null
+group by region, vessel_id, report_month, lat, lon
+"""

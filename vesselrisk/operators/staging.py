@@ -70,3 +70,29 @@ def stage_mpas(areas: DataFrame) -> DataFrame:
         "layer",
         "geometry",
     )
+
+
+# Reference SQL (DuckDB, over the input tables registered as views) for the staging jobs.
+UTC_TEXT_SQL = """timezone('UTC', try_cast(case
+    when regexp_full_match(trim({c}), '\\d{{4}}-\\d{{2}}-\\d{{2}}[T ]\\d{{2}}:\\d{{2}}(:\\d{{2}}(\\.\\d+)?)?')
+    then trim({c}) || '+00:00' else trim({c}) end as timestamptz))"""
+
+STAGE_EVENTS_SQL = f"""
+select id as event_id, region, event_type, type as source_type,
+       {UTC_TEXT_SQL.format(c='"start"')} as start_ts,
+       {UTC_TEXT_SQL.format(c='"end"')} as end_ts,
+       position.lat as lat, position.lon as lon, vessel.id as vessel_id, vessel.name as vessel_name,
+       vessel.flag as vessel_flag, vessel.type as vessel_type
+from raw_vessel_events
+where id is not null
+"""
+
+STAGE_EFFORT_SQL = """
+select region, vessel_id, cast(hours as double) as fishing_hours
+from raw_effort_reports where vessel_id is not null
+"""
+
+STAGE_MPAS_SQL = """
+select cast(site_id as varchar) as mpa_id, site_name as mpa_name, iucn_cat as iucn_category, layer, geometry
+from protected_areas where site_id is not null
+"""

@@ -48,9 +48,14 @@ def _zoned(spark, d) -> DataFrame:
     return pipeline.transform_regions(_inputs(spark, d))
 
 
+def zoned_once(spark, d) -> DataFrame:
+    """Zoned events checkpointed once, for jobs that read them more than once."""
+    return pipeline.persist(_zoned(spark, d))
+
+
 def _features(spark, d) -> DataFrame:
     t = _t(spark, d)
-    return pipeline.features_of(_zoned(spark, d), t.raw_effort_reports)
+    return pipeline.features_of(zoned_once(spark, d), t.raw_effort_reports)
 
 
 # Sources and configuration -------------------------------------------------------------
@@ -267,7 +272,7 @@ def dark_then_reappear(spark, d):
 def vessel_effort_mart(spark, d):
     """Hours and zone counts per region and vessel, written per region."""
     inp = _inputs(spark, d)
-    mart = marts.vessel_effort_mart(pipeline.transform_regions(inp), inp.effort)
+    mart = marts.vessel_effort_mart(_zoned(spark, d), inp.effort)
     path = fresh_run_dir(spark, "mart") + "/mart_vessel_effort"
     replace_regions(mart, path, [r["region"] for r in inp.regions.select("region").collect()])
     return read_regions(spark, path).select(*mart.columns)
@@ -350,7 +355,7 @@ def score_regions(spark, d):
 def record_anomalies(spark, d):
     """New anomaly rows for flagged vessels, ids after the log's maximum, appended to the log."""
     t = _t(spark, d)
-    zoned = pipeline.persist(_zoned(spark, d))
+    zoned = zoned_once(spark, d)
     feats = pipeline.features_of(zoned, t.raw_effort_reports)
     rows = anomalies.new_anomalies(rules.apply_rules(feats), marts.latest_near_event(zoned), t.anomaly_log)
     path = fresh_run_dir(spark, "anomalies") + "/result_anomalies"

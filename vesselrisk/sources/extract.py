@@ -60,3 +60,20 @@ def wanted_datasets(regions: DataFrame) -> DataFrame:
 def missing_landings(regions: DataFrame, ledger: DataFrame) -> DataFrame:
     """Wanted (region, dataset) pairs with no ledger row yet; repeated landings count as landed."""
     return wanted_datasets(regions).join(ledger.select("region", "dataset"), ["region", "dataset"], "left_anti")
+
+
+# Reference SQL (DuckDB, over the input tables registered as views) for the jobs above.
+VESSEL_IDENTITY_SQL = """
+select * from vessel_registry
+where vessel_id in (select vessel.id from raw_vessel_events where id is not null and vessel.id is not null)
+"""
+
+INCREMENTAL_INGEST_SQL = """
+with wanted as (
+    select region, 'events:' || unnest(event_types) as dataset from watch_regions
+    union select region, 'fishing_effort' from watch_regions
+    union select region, 'protected_areas' from watch_regions
+)
+select w.region, w.dataset from wanted w
+where not exists (select 1 from landed_files l where l.region = w.region and l.dataset = w.dataset)
+"""

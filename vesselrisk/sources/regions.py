@@ -95,3 +95,27 @@ def overview_extent(regions: DataFrame) -> DataFrame:
         F.max(F.element_at("bbox", 4)).alias("max_lat"),
         F.count(F.lit(1)).alias("n_regions"),
     )
+
+
+# Reference SQL (DuckDB, over the input tables registered as views) for the jobs above.
+REGION_CATALOG_SQL = """
+select region, name, bbox[1] as min_lon, bbox[2] as min_lat, bbox[3] as max_lon, bbox[4] as max_lat,
+       date_start, date_end, edge_buffer_km, edge_buffer_km / 111.0 as radius_deg, cell_resolution,
+       event_types, wdpa_ids
+from watch_regions
+"""
+
+MONTH_RANGES_SQL = """
+select region, greatest(cast(m as date), date_start) as month_start,
+       least(last_day(cast(m as date)), date_end) as month_end
+from (select region, date_start, date_end,
+             unnest(generate_series(date_trunc('month', date_start), date_trunc('month', date_end),
+                                    interval 1 month)) as m
+      from watch_regions)
+"""
+
+OVERVIEW_EXTENT_SQL = """
+select min(bbox[1]) as min_lon, min(bbox[2]) as min_lat, max(bbox[3]) as max_lon, max(bbox[4]) as max_lat,
+       count(*) as n_regions
+from watch_regions
+"""
