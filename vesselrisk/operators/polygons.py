@@ -62,7 +62,7 @@ def site_shapes(areas: DataFrame) -> DataFrame:
 
 
 def shape_segments(shapes: DataFrame, keys: list[str]) -> DataFrame:
-    """Outline segments of every ring: keys + mpa_id, shape, part, ring, x1, y1, x2, y2.
+    """Outline segments of every ring: keys + mpa_id, shape, part, ring, seq, x1, y1, x2, y2.
 
     Rings that are not closed get their closing segment; zero-length segments are dropped.
     """
@@ -76,18 +76,18 @@ def shape_segments(shapes: DataFrame, keys: list[str]) -> DataFrame:
     )
     segs = rings.select(
         *keys, "mpa_id", "shape", "part", "ring",
-        F.explode(F.arrays_zip(F.slice("pts", 1, F.size("pts") - 1), F.slice("pts", 2, F.size("pts") - 1)))
-        .alias("s"),
+        F.posexplode(F.arrays_zip(F.slice("pts", 1, F.size("pts") - 1), F.slice("pts", 2, F.size("pts") - 1)))
+        .alias("seq", "s"),
     )
     segs = segs.select(
-        *keys, "mpa_id", "shape", "part", "ring",
+        *keys, "mpa_id", "shape", "part", "ring", "seq",
         F.col("s")["0"][0].alias("x1"), F.col("s")["0"][1].alias("y1"),
         F.col("s")["1"][0].alias("x2"), F.col("s")["1"][1].alias("y2"),
     )
     return segs.where((F.col("x1") != F.col("x2")) | (F.col("y1") != F.col("y2")))
 
 
-def region_shapes(catalog: DataFrame, areas: DataFrame) -> DataFrame:
+def region_shapes(catalog: DataFrame, areas: DataFrame, materialize: bool = False) -> DataFrame:
     """Each region's protected-area shapes: the polygon meets the region's closed box and,
     when the region has an allow-list, the site id text is one of its entries exactly.
 
@@ -130,7 +130,17 @@ def region_shapes(catalog: DataFrame, areas: DataFrame) -> DataFrame:
         .select("region", "mpa_id", "shape").distinct()
     )
     keep_cols = ["region", "mpa_id", "shape", "parts", "min_lon", "min_lat", "max_lon", "max_lat", "radius_deg"]
-    return inside_box.select(*keep_cols).unionByName(border.join(met, ["region", "mpa_id", "shape"]).select(*keep_cols))
+    picked = inside_box.select(*keep_cols).unionByName(
+        border.join(met, ["region", "mpa_id", "shape"]).select(*keep_cols))
+    if not materialize:
+        return picked
+    # Parsed outlines feed several branches of every zoning plan; the layer is small next to
+    # the events, so it is written once to the shared checkpoint folder instead of re-parsed.
+    from vesselrisk.session import checkpoint_dir
+
+    checkpoint_dir(picked.sparkSession)
+    return picked.repartition(max(1, int(picked.sparkSession.conf.get("spark.sql.shuffle.partitions"))),
+                              "mpa_id", "shape").checkpoint(eager=True)
 
 
 def extract_region_polygons(catalog: DataFrame, areas: DataFrame) -> DataFrame:

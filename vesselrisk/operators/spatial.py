@@ -2,25 +2,26 @@
 
 The join is an equi-join on grid cells, never a theta join over all pairs of a region:
 
-* Each outline segment is copied to the grid cells that lie within the buffer radius of
-  it ("local" segments), so for any point every segment within the radius of it is in
-  the point's cell.  Distance to the outline is the minimum over the cell's segments.
+* Outline segments are grouped into chunks of consecutive segments with a bounding box,
+  and each chunk is copied to the grid cells within the buffer radius of its box, so a
+  point's cell lists every chunk that may hold a segment within the radius of it.
 * Inside-ness uses a reference point per occupied cell.  Its even-odd parity comes from
   the segments straddling the reference point's row line, which are few per row.  A
-  point's parity is the reference parity flipped by every local segment crossed on the
-  short axis-parallel path from the point to the reference point; the path never leaves
-  the cell, so local segments suffice.
-* Cells with no local segment of a polygon lie wholly inside or wholly outside it, and
-  take the reference parity directly.
-
-Cell counts are bounded by the area covered, not by the number of events, and the
-per-pair work stays in whole-stage codegen with partial aggregation before the shuffle.
-Hot cells (busy ports) are split by AQE's skew-join handling.
+  point's parity is the reference parity flipped by every segment crossed on the short
+  axis-parallel path from the point to the reference point; the path never leaves the
+  cell, so the cell's chunks suffice.
+* Box distances decide most (point, chunk) pairs: a chunk whose box lies wholly within
+  the radius proves the point is near; only chunks on the path, holding the point, or
+  straddling the radius are opened into exact segment tests.
+
+Cell counts are bounded by the area covered, not by the number of events; the per-pair
+work stays in whole-stage codegen with partial aggregation before the shuffle, and hot
+cells (busy ports) are split by AQE's skew-join handling.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vesselrisk.functions import planar
@@ -31,6 +32,8 @@ REF_DX = 0.0123456789
 REF_DY = 0.0213579135
 
 SEG = ["x1", "y1", "x2", "y2"]
+# Consecutive outline segments grouped under one bounding box.
+CHUNK_SEGMENTS = 32
 POLY = ["mpa_id", "shape", "part"]
 
 
@@ -46,33 +49,25 @@ def _cell(v, g):
     return F.floor(F.col(v) / F.col(g)).cast("bigint")
 
 
-def _local_cells(seg: DataFrame) -> DataFrame:
-    """Copy each segment to every cell that may hold a point within the radius of it."""
-    lo_x = F.least("x1", "x2") - F.col("radius")
-    hi_x = F.greatest("x1", "x2") + F.col("radius")
-    cols = seg.select(
-        "*",
-        F.explode(F.sequence(F.floor(lo_x / F.col("grid")), F.floor(hi_x / F.col("grid")))).alias("i"),
-    )
-    # Part of the segment inside the column's slab widened by the radius.
-    xa = F.col("i") * F.col("grid") - F.col("radius")
-    xb = (F.col("i") + 1) * F.col("grid") + F.col("radius")
-    dx = F.col("x2") - F.col("x1")
-    dy = F.col("y2") - F.col("y1")
-    ta = F.when(dx != 0, (xa - F.col("x1")) / dx)
-    tb = F.when(dx != 0, (xb - F.col("x1")) / dx)
-    t0 = F.when(dx != 0, F.greatest(F.lit(0.0), F.least(ta, tb))).otherwise(F.lit(0.0))
-    t1 = F.when(dx != 0, F.least(F.lit(1.0), F.greatest(ta, tb))).otherwise(F.lit(1.0))
-    ya = F.col("y1") + t0 * dy
-    yb = F.col("y1") + t1 * dy
-    lo_y = F.least(ya, yb) - F.col("radius")
-    hi_y = F.greatest(ya, yb) + F.col("radius")
-    cells = cols.select(
-        "*",
-        F.explode(F.sequence(F.floor(lo_y / F.col("grid")), F.floor(hi_y / F.col("grid")))).alias("j"),
+def _chunks(seg: DataFrame) -> DataFrame:
+    """Runs of up to CHUNK_SEGMENTS consecutive segments of a ring, with their bounding box."""
+    keyed = seg.withColumn("chunk", (F.col("seq") / F.lit(CHUNK_SEGMENTS)).cast("int"))
+    return keyed.groupBy("gkey", *POLY, "ring", "chunk").agg(
+        F.min(F.least("x1", "x2")).alias("bx0"), F.max(F.greatest("x1", "x2")).alias("bx1"),
+        F.min(F.least("y1", "y2")).alias("by0"), F.max(F.greatest("y1", "y2")).alias("by1"),
+        F.collect_list(F.struct(*SEG)).alias("segs"),
     )
+
+
+def _local_cells(chunks: DataFrame) -> DataFrame:
+    """Copy each chunk to every cell within the radius of its bounding box."""
+    r, g = F.col("radius"), F.col("grid")
+    cols = chunks.select("*", F.explode(F.sequence(F.floor((F.col("bx0") - r) / g),
+                                                   F.floor((F.col("bx1") + r) / g))).alias("i"))
+    cells = cols.select("*", F.explode(F.sequence(F.floor((F.col("by0") - r) / g),
+                                                  F.floor((F.col("by1") + r) / g))).alias("j"))
     return cells.select("gkey", F.col("i").cast("bigint").alias("i"), F.col("j").cast("bigint").alias("j"),
-                        *POLY, *SEG)
+                        *POLY, "ring", "chunk", "bx0", "bx1", "by0", "by1")
 
 
 def _row_crossings(seg: DataFrame) -> DataFrame:
@@ -97,12 +92,17 @@ def buffer_pairs(
     """Pairs of a point and a polygon whose buffer holds it, with `is_inside`.
 
     points:   gkey, *point_keys, x, y  (both coordinates non-null)
-    segments: gkey, mpa_id, shape, part, x1, y1, x2, y2 (outline segments, holes included)
+    segments: gkey, mpa_id, shape, part, ring, seq, x1, y1, x2, y2 (outline segments, holes included)
     params:   gkey, radius, grid  (one row per group key: a small configuration table)
 
     A pair is kept when the point's distance to the polygon is at most the radius (under
     it when `strict`).  `is_inside` means strictly inside: outline points are not inside.
     Points and polygons pair only within the same `gkey`.
+
+    Points meet chunks of segments first.  A chunk is opened into its segments only when
+    it can change the answer: its box lies on the point's path to the reference point
+    (crossings), holds the point (an outline point), or straddles the radius while no
+    chunk of the part is wholly within it.  Everything else is decided by box distances.
     """
     prm = F.broadcast(params.select("gkey", "radius", "grid"))
     pts = points.join(prm, "gkey").select(
@@ -112,8 +112,6 @@ def buffer_pairs(
     occupied = pts.select("gkey", "i", "j", "grid").distinct()
     seg = segments.join(prm, "gkey")
 
-    local = _local_cells(seg).join(occupied.select("gkey", "i", "j"), ["gkey", "i", "j"], "left_semi")
-
     rows = _row_crossings(seg)
     parity = (
         occupied.join(rows, ["gkey", "j"])
@@ -121,40 +119,72 @@ def buffer_pairs(
         .groupBy("gkey", "i", "j", *POLY)
         .agg((F.count(F.lit(1)) % 2 == 1).alias("ref_odd"))
     )
-
-    interior = parity.where("ref_odd").join(
-        local.select("gkey", "i", "j", *POLY).distinct(), ["gkey", "i", "j", *POLY], "left_anti"
-    )
-    whole_cells = pts.join(interior, ["gkey", "i", "j"]).select(
-        "gkey", *point_keys, "mpa_id", F.lit(True).alias("inside"), F.lit(True).alias("near")
+    odd_cells = parity.where("ref_odd").select("gkey", "i", "j", *POLY)
+    base = pts.join(odd_cells, ["gkey", "i", "j"]).select(
+        "gkey", *point_keys, *POLY, F.lit(True).alias("ref_odd"), F.lit(float("inf")).alias("d"),
+        F.lit(0).alias("c"), F.lit(False).alias("certain"),
     )
 
+    chunks = _chunks(seg.select("gkey", *POLY, "ring", "seq", *SEG)).join(prm, "gkey")
+    local = _local_cells(chunks).join(occupied.select("gkey", "i", "j"), ["gkey", "i", "j"], "left_semi")
     rx = _ref_x("i", "grid")
     ry = _ref_y("j", "grid")
-    pair = pts.join(local, ["gkey", "i", "j"])
-    horiz = planar.straddles("y", "y1", "y2") & (
-        planar.right_of("x", "y", *SEG) != planar.right_of(rx, "y", *SEG)
+    x, y, r = F.col("x"), F.col("y"), F.col("radius")
+    bx0, bx1, by0, by1 = F.col("bx0"), F.col("bx1"), F.col("by0"), F.col("by1")
+    gap_x = F.greatest(bx0 - x, F.lit(0.0), x - bx1)
+    gap_y = F.greatest(by0 - y, F.lit(0.0), y - by1)
+    far_x = F.greatest(F.abs(x - bx0), F.abs(x - bx1))
+    far_y = F.greatest(F.abs(y - by0), F.abs(y - by1))
+    on_path = (
+        ((by0 <= y) & (by1 >= y) & (bx1 >= F.least(x, rx)) & (bx0 <= F.greatest(x, rx)))
+        | ((bx0 <= rx) & (bx1 >= rx) & (by1 >= F.least(y, ry)) & (by0 <= F.greatest(y, ry)))
     )
-    vert = planar.straddles(rx, "x1", "x2") & (
-        planar.above_of(rx, "y", *SEG) != planar.above_of(rx, ry, *SEG)
+    pair = pts.join(local, ["gkey", "i", "j"]).select(
+        "gkey", *point_keys, "i", "j", "x", "y", "radius", "grid", *POLY, "ring", "chunk",
+        F.sqrt(gap_x * gap_x + gap_y * gap_y).alias("dmin"),
+        F.sqrt(far_x * far_x + far_y * far_y).alias("dmax"),
+        on_path.alias("on_path"),
     )
-    measured = pair.select(
-        "gkey", *point_keys, "i", "j", *POLY, "radius",
-        planar.segment_distance("x", "y", *SEG).alias("d"),
+    reach = (F.col("dmin") < r) if strict else (F.col("dmin") <= r)
+    whole = (F.col("dmax") < r) if strict else (F.col("dmax") <= r)
+    pair = pair.where(reach | F.col("on_path"))
+    part_keys = ["gkey", *point_keys, *POLY]
+    certain = F.max(whole.cast("int")).over(Window.partitionBy("i", "j", *part_keys)) == 1
+    pair = pair.withColumn("certain", certain)
+    opened = pair.where(F.col("on_path") | (F.col("dmin") == 0) | (reach & ~F.col("certain")))
+    chunk_keys = ["gkey", *POLY, "ring", "chunk"]
+    opened = opened.select("gkey", *point_keys, "i", "j", "grid", "x", "y", *POLY, "ring", "chunk").join(
+        chunks.select(*chunk_keys, "segs"), chunk_keys)
+    sx1, sy1, sx2, sy2 = F.col("s.x1"), F.col("s.y1"), F.col("s.x2"), F.col("s.y2")
+    horiz = planar.straddles("y", sy1, sy2) & (
+        planar.right_of("x", "y", sx1, sy1, sx2, sy2) != planar.right_of(rx, "y", sx1, sy1, sx2, sy2))
+    vert = planar.straddles(rx, sx1, sx2) & (
+        planar.above_of(rx, "y", sx1, sy1, sx2, sy2) != planar.above_of(rx, ry, sx1, sy1, sx2, sy2))
+    exact = opened.select(
+        "gkey", *point_keys, "i", "j", "grid", "x", "y", *POLY, F.explode("segs").alias("s")
+    ).select(
+        *part_keys,
+        F.lit(None).cast("boolean").alias("ref_odd"),
+        planar.segment_distance("x", "y", sx1, sy1, sx2, sy2).alias("d"),
         (horiz.cast("int") + vert.cast("int")).alias("c"),
+        F.lit(False).alias("certain"),
+    )
+    sure = pair.where("certain").select(
+        *part_keys, F.lit(None).cast("boolean").alias("ref_odd"), F.lit(float("inf")).alias("d"),
+        F.lit(0).alias("c"), F.lit(True).alias("certain"),
     )
-    per_part = measured.groupBy("gkey", *point_keys, "i", "j", *POLY).agg(
-        F.min("d").alias("d"), F.sum("c").alias("c"), F.first("radius").alias("radius")
+    per_part = base.unionByName(exact).unionByName(sure).groupBy(*part_keys).agg(
+        F.bool_or("ref_odd").alias("ref_odd"), F.min("d").alias("d"), F.sum("c").alias("c"),
+        F.bool_or("certain").alias("certain"),
     )
-    per_part = per_part.join(parity, ["gkey", "i", "j", *POLY], "left")
+    per_part = per_part.join(prm, "gkey")
     inside = (F.coalesce("ref_odd", F.lit(False)) != (F.col("c") % 2 == 1)) & (F.col("d") > 0)
     within = (F.col("d") < F.col("radius")) if strict else (F.col("d") <= F.col("radius"))
     near_parts = per_part.select(
-        "gkey", *point_keys, "mpa_id", inside.alias("inside"), (inside | within).alias("near")
+        "gkey", *point_keys, "mpa_id", inside.alias("inside"), (inside | within | F.col("certain")).alias("near")
     )
-    both = near_parts.unionByName(whole_cells)
     return (
-        both.groupBy("gkey", *point_keys, "mpa_id")
+        near_parts.groupBy("gkey", *point_keys, "mpa_id")
         .agg(F.bool_or("inside").alias("is_inside"), F.bool_or("near").alias("near"))
         .where("near")
         .select("gkey", *point_keys, "mpa_id", "is_inside")
@@ -228,7 +258,7 @@ def zone_events_metric(events: DataFrame, site_shapes: DataFrame, buffer_m: floa
         planar.mercator_x("lon").alias("x"), planar.mercator_y("lat").alias("y"),
     )
     segs = shape_segments(site_shapes.withColumn("gkey", F.lit("*")), ["gkey"]).select(
-        "gkey", *POLY,
+        "gkey", *POLY, "ring", "seq",
         planar.mercator_x("x1").alias("x1"), planar.mercator_y("y1").alias("y1"),
         planar.mercator_x("x2").alias("x2"), planar.mercator_y("y2").alias("y2"),
     )
