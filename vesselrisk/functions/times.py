@@ -28,8 +28,8 @@ def utc_ntz(text: Column) -> Column:
 
 
 def ntz_to_iso(ts: Column) -> Column:
-    """UTC `timestamp_ntz` as ISO 8601 text with a `Z` suffix."""
-    return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    """UTC `timestamp_ntz` as ISO 8601 text with microseconds and a `Z` suffix."""
+    return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
 
 
 def ntz_epoch_seconds(ts: Column) -> Column:
