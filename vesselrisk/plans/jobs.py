@@ -103,6 +103,12 @@ def vessel_identity(spark, d):
     return extract.vessel_identity(t.vessel_registry, t.raw_vessel_events)
 
 
+def event_vessel_identity(spark, d):
+    """Each staged event with the vessel's registry record valid on its start date."""
+    t = _t(spark, d)
+    return extract.event_vessel_identity(staging.staged_events_unique(t.raw_vessel_events), t.vessel_registry)
+
+
 def incremental_ingest(spark, d):
     """(region, dataset) pairs still to land."""
     t = _t(spark, d)

@@ -77,3 +77,25 @@ with wanted as (
 select w.region, w.dataset from wanted w
 where not exists (select 1 from landed_files l where l.region = w.region and l.dataset = w.dataset)
 """
+
+
+def event_vessel_identity(events: DataFrame, registry: DataFrame) -> DataFrame:
+    """Each staged event with the registry record valid on the event's start date.
+
+    Vessels are renamed and reflagged over time, so the record is picked by validity:
+    valid_from <= start date and (valid_to is null or start date <= valid_to).  An
+    equi-join on vessel_id with the range as a filter; a vessel has only a few records,
+    so the join fans out little even for a vessel holding many events.  Events without a
+    matching record keep null registry columns; overlapping records pick the latest
+    valid_from (a `max_by` aggregate per event).
+    """
+    e = events.select("region", "event_id", "vessel_id", "start_ts", F.to_date("start_ts").alias("day"))
+    reg = registry.select("vessel_id", "valid_from", "valid_to", "ssvid", "imo", "ship_name", "callsign",
+                          F.col("flag").alias("registry_flag"), "gear_type", "vessel_type")
+    j = e.join(reg, (e["vessel_id"] == reg["vessel_id"]) & (reg["valid_from"] <= e["day"])
+               & (reg["valid_to"].isNull() | (e["day"] <= reg["valid_to"])), "left")
+    rec = F.struct("valid_from", "ssvid", "imo", "ship_name", "callsign", "registry_flag", "gear_type",
+                   "vessel_type")
+    picked = j.groupBy("region", "event_id", e["vessel_id"].alias("vessel_id"), "start_ts").agg(
+        F.max_by(rec, F.struct("valid_from", "ssvid")).alias("r"))
+    return picked.select("region", "event_id", "vessel_id", "start_ts", "r.*")
