@@ -145,3 +145,68 @@ select region, vessel_id, report_month, lat, lon, sum(hours) as fishing_hours, c
 from raw_effort_reports where vessel_id is not null
 group by region, vessel_id, report_month, lat, lon
 """
+
+
+# Reference SQL for the zone-dependent marts, built on the brute-force zoning above.
+_MART_CTES = """,
+zone_counts as (
+    select region, vessel_id,
+           count_if(proximity_zone = 'inside') as events_inside, count_if(proximity_zone = 'edge') as events_edge,
+           count_if(proximity_zone = 'outside') as events_outside, count_if(event_type = 'gap') as gap_event_count,
+           count_if(event_type = 'encounter' and proximity_zone = 'inside') as encounter_count_inside,
+           count_if(event_type = 'loitering' and proximity_zone = 'inside') as loitering_count_inside
+    from zoned where vessel_id is not null group by region, vessel_id),
+hours as (
+    select region, vessel_id, sum(hours) as h from raw_effort_reports where vessel_id is not null
+    group by region, vessel_id),
+mart as (
+    select coalesce(p.region, h.region) as region, coalesce(p.vessel_id, h.vessel_id) as vessel_id,
+           coalesce(h.h, 0.0) as total_fishing_hours,
+           coalesce(p.events_inside, 0) as events_inside, coalesce(p.events_edge, 0) as events_edge,
+           coalesce(p.events_outside, 0) as events_outside, coalesce(p.gap_event_count, 0) as gap_event_count,
+           coalesce(p.encounter_count_inside, 0) as encounter_count_inside,
+           coalesce(p.loitering_count_inside, 0) as loitering_count_inside
+    from zone_counts p full join hours h on p.region = h.region and p.vessel_id = h.vessel_id),
+near as (
+    select * from zoned
+    where vessel_id is not null and mpa_id is not null and proximity_zone in ('inside', 'edge')),
+latest as (
+    select region, vessel_id, mpa_id, max(start_ts) as latest_start from near where event_type <> 'gap'
+    group by region, vessel_id, mpa_id),
+dark as (
+    select g.region, g.vessel_id, count(*) as dark_then_reappear_count
+    from near g join latest l on l.region = g.region and l.vessel_id = g.vessel_id and l.mpa_id = g.mpa_id
+    where g.event_type = 'gap' and g.end_ts is not null and g.end_ts <= l.latest_start
+    group by g.region, g.vessel_id),
+features as (
+    select m.*, coalesce(d.dark_then_reappear_count, 0) as dark_then_reappear_count
+    from mart m left join dark d on d.region = m.region and d.vessel_id = m.vessel_id)
+"""
+
+
+def _mart_sql(select: str) -> str:
+    from vesselrisk.operators.spatial import ZONED_EVENTS_CTES
+
+    return "with " + ZONED_EVENTS_CTES + _MART_CTES + select
+
+
+ZONE_TYPE_COUNTS_SQL = _mart_sql("""
+select region, vessel_id, proximity_zone, event_type, count(*) as n_events
+from zoned where vessel_id is not null group by all
+""")
+
+ZONE_PIVOT_SQL = _mart_sql("select * from zone_counts")
+
+DARK_THEN_REAPPEAR_SQL = _mart_sql("select * from dark")
+
+VESSEL_EFFORT_MART_SQL = _mart_sql("select * from mart")
+
+VESSEL_FEATURES_SQL = _mart_sql("select * from features")
+
+LATEST_NEAR_EVENT_SQL = _mart_sql("""
+select region, vessel_id, event_id, start_ts, lon, lat, mpa_id, proximity_zone from (
+    select *, row_number() over (partition by region, vessel_id
+                                 order by start_ts desc nulls last, event_id) as rn
+    from zoned where vessel_id is not null and proximity_zone in ('inside', 'edge'))
+where rn = 1
+""")

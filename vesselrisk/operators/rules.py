@@ -60,3 +60,36 @@ def apply_rules(features: DataFrame, rules=ALL_RULES) -> DataFrame:
         F.array_compact(F.array(*[r.flag(features) for r in rules])).alias("flags"),
         F.array_compact(F.array(*[r.reason(features) for r in rules])).alias("reasons"),
     )
+
+
+# Reference SQL (DuckDB) for the rules, built on the brute-force features of the marts.
+def _flag_sql(rule: Rule) -> str:
+    return f"case when {rule.count_column} > 0 then '{rule.name}' end"
+
+
+def _reason_sql(rule: Rule) -> str:
+    return f"case when {rule.count_column} > 0 then printf('{rule.reason_format}', {rule.count_column}) end"
+
+
+def _rules_sql(select: str) -> str:
+    from vesselrisk.operators.marts import _mart_sql
+
+    return _mart_sql(select)
+
+
+APPLY_RULES_SQL = _rules_sql(
+    "select region, vessel_id, "
+    + "list_filter([" + ", ".join(_flag_sql(r) for r in ALL_RULES) + "], lambda x: x is not null) as flags, "
+    + "list_filter([" + ", ".join(_reason_sql(r) for r in ALL_RULES) + "], lambda x: x is not null) as reasons "
+    + "from features"
+)
+RULE_INSIDE_SQL = _rules_sql(f"select region, vessel_id, {_flag_sql(RULE_INSIDE)} as flag, "
+                             f"{_reason_sql(RULE_INSIDE)} as reason from features")
+RULE_GAP_SQL = _rules_sql(f"select region, vessel_id, {_flag_sql(RULE_GAP)} as flag, "
+                          f"{_reason_sql(RULE_GAP)} as reason from features")
+RULE_DARK_SQL = _rules_sql(f"select region, vessel_id, {_flag_sql(RULE_DARK)} as flag, "
+                           f"{_reason_sql(RULE_DARK)} as reason from features")
+RULE_ENCOUNTER_SQL = _rules_sql(f"select region, vessel_id, {_flag_sql(RULE_ENCOUNTER)} as flag, "
+                                f"{_reason_sql(RULE_ENCOUNTER)} as reason from features")
+RULE_LOITERING_SQL = _rules_sql(f"select region, vessel_id, {_flag_sql(RULE_LOITERING)} as flag, "
+                                f"{_reason_sql(RULE_LOITERING)} as reason from features")

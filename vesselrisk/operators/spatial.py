@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vesselrisk.functions import planar
+from vesselrisk.operators.staging import UTC_TEXT_SQL
 
 # Offsets of a cell's reference point from the cell centre, as fractions of the cell size.
 # Chosen so the reference point never coincides with a vertex given to six decimals.
@@ -291,3 +292,120 @@ def zone_summary(zoned: DataFrame, pairs: DataFrame) -> DataFrame:
     out = counts.join(multi, "region", "left").fillna(0, ["near_two_plus"])
     return out.select("region", "events", "inside", "edge", "outside",
                       F.col("near_two_plus").cast("bigint").alias("near_two_plus"), "gaps_near")
+
+
+# Reference SQL (DuckDB, over the input tables registered as views): a brute-force zoning of
+# every staged event against every segment of its region's areas, as common table
+# expressions that the reference SQL of the zone-dependent jobs builds on.
+_ZONED_TEMPLATE = r"""
+regions as (
+    select region, bbox[1] as bx0, bbox[2] as by0, bbox[3] as bx1, bbox[4] as by1, wdpa_ids,
+           edge_buffer_km / 111.0 as r
+    from watch_regions),
+staged as (
+    select event_id, region, event_type, start_ts, end_ts, lat, lon, vessel_id, vessel_flag from (
+        select id as event_id, region, event_type,
+               {start} as start_ts, {end} as end_ts,
+               position.lat as lat, position.lon as lon, vessel.id as vessel_id, vessel.flag as vessel_flag,
+               row_number() over (partition by region, id
+                                  order by fetched_at desc, "end" desc nulls last, start desc nulls last,
+                                           type desc nulls last, event_type desc nulls last,
+                                           to_json(position) desc nulls last, to_json(vessel) desc nulls last) as rn
+        from raw_vessel_events where id is not null)
+    where rn = 1),
+shapes as (
+    select mpa_id, geometry,
+           case json_extract_string(geometry, '$.type')
+               when 'Polygon' then [cast(json_extract(geometry, '$.coordinates') as double[][][])]
+               when 'MultiPolygon' then cast(json_extract(geometry, '$.coordinates') as double[][][][])
+           end as parts
+    from (select distinct cast(site_id as varchar) as mpa_id, geometry from protected_areas
+          where site_id is not null and geometry is not null)),
+part_rows as (
+    select mpa_id, geometry, unnest(parts) as rings, generate_subscripts(parts, 1) as part from shapes),
+ring_rows as (
+    select mpa_id, geometry, part, unnest(rings) as pts from part_rows),
+segs as (
+    select mpa_id, geometry, part, pts[i][1] as x1, pts[i][2] as y1, pts[i + 1][1] as x2, pts[i + 1][2] as y2
+    from (select *, unnest(range(1, len(pts))) as i from ring_rows)),
+env as (
+    select mpa_id, geometry, least(min(x1), min(x2)) as ex0, least(min(y1), min(y2)) as ey0,
+           greatest(max(x1), max(x2)) as ex1, greatest(max(y1), max(y2)) as ey1
+    from segs group by mpa_id, geometry),
+cand as (
+    select r.region, r.bx0, r.by0, r.bx1, r.by1, r.r, e.mpa_id, e.geometry
+    from regions r join env e
+      on e.ex0 <= r.bx1 and e.ex1 >= r.bx0 and e.ey0 <= r.by1 and e.ey1 >= r.by0
+     and (len(r.wdpa_ids) = 0 or list_contains(r.wdpa_ids, e.mpa_id))),
+seg_box as (
+    select c.region, c.mpa_id, c.geometry, s.part,
+           bool_or(least(s.x1, s.x2) <= c.bx1 and greatest(s.x1, s.x2) >= c.bx0
+                   and least(s.y1, s.y2) <= c.by1 and greatest(s.y1, s.y2) >= c.by0
+                   and not ((((s.x2 - s.x1) * (c.by0 - s.y1) - (s.y2 - s.y1) * (c.bx0 - s.x1)) > 0
+                             and ((s.x2 - s.x1) * (c.by0 - s.y1) - (s.y2 - s.y1) * (c.bx1 - s.x1)) > 0
+                             and ((s.x2 - s.x1) * (c.by1 - s.y1) - (s.y2 - s.y1) * (c.bx1 - s.x1)) > 0
+                             and ((s.x2 - s.x1) * (c.by1 - s.y1) - (s.y2 - s.y1) * (c.bx0 - s.x1)) > 0)
+                            or (((s.x2 - s.x1) * (c.by0 - s.y1) - (s.y2 - s.y1) * (c.bx0 - s.x1)) < 0
+                             and ((s.x2 - s.x1) * (c.by0 - s.y1) - (s.y2 - s.y1) * (c.bx1 - s.x1)) < 0
+                             and ((s.x2 - s.x1) * (c.by1 - s.y1) - (s.y2 - s.y1) * (c.bx1 - s.x1)) < 0
+                             and ((s.x2 - s.x1) * (c.by1 - s.y1) - (s.y2 - s.y1) * (c.bx0 - s.x1)) < 0))) as meets,
+           sum(case when (s.y1 > c.by0) != (s.y2 > c.by0)
+                     and c.bx0 < s.x1 + (c.by0 - s.y1) * (s.x2 - s.x1) / (s.y2 - s.y1) then 1 else 0 end) as crossings
+    from cand c join segs s on s.mpa_id = c.mpa_id and s.geometry = c.geometry
+    group by c.region, c.mpa_id, c.geometry, s.part),
+region_shapes as (
+    select distinct c.region, c.r, c.mpa_id, c.geometry from cand c join seg_box b
+      on b.region = c.region and b.mpa_id = c.mpa_id and b.geometry = c.geometry
+    where b.meets or b.crossings % 2 = 1),
+joined as (
+    select e.region, e.event_id, e.lon as px, e.lat as py, rs.r, s.mpa_id, s.geometry, s.part,
+           s.x1, s.y1, s.x2, s.y2, s.x2 - s.x1 as dx, s.y2 - s.y1 as dy
+    from staged e
+    join region_shapes rs on rs.region = e.region
+    join segs s on s.mpa_id = rs.mpa_id and s.geometry = rs.geometry
+    where e.lon is not null and e.lat is not null),
+measured as (
+    select *, case when dx * dx + dy * dy = 0 then 0.0
+                   else greatest(0.0, least(1.0, ((px - x1) * dx + (py - y1) * dy) / (dx * dx + dy * dy))) end as t
+    from joined),
+part_metrics as (
+    select region, event_id, mpa_id, geometry, part, min(r) as r,
+           sum(case when (y1 > py) != (y2 > py) and px < x1 + (py - y1) * dx / dy then 1 else 0 end) % 2 = 1 as odd,
+           min(sqrt(power(px - (x1 + t * dx), 2) + power(py - (y1 + t * dy), 2))) as d
+    from measured
+    group by region, event_id, mpa_id, geometry, part),
+pairs as (
+    select region, event_id, mpa_id, bool_or(odd and d > 0) as is_inside
+    from part_metrics
+    group by region, event_id, mpa_id
+    having bool_or(odd and d > 0) or min(d) <= min(r)),
+best as (
+    select region, event_id, min(case when is_inside then mpa_id end) as in_mpa, min(mpa_id) as near_mpa
+    from pairs group by region, event_id),
+zoned as (
+    select e.region, e.event_id, e.event_type, e.start_ts, e.end_ts, e.lat, e.lon, e.vessel_id, e.vessel_flag,
+           coalesce(b.in_mpa, b.near_mpa) as mpa_id,
+           case when b.in_mpa is not null then 'inside' when b.near_mpa is not null then 'edge' else 'outside' end
+               as proximity_zone
+    from staged e left join best b on b.region = e.region and b.event_id = e.event_id)
+"""
+ZONED_EVENTS_CTES = _ZONED_TEMPLATE.replace("{start}", UTC_TEXT_SQL.format(c='"start"')).replace(
+    "{end}", UTC_TEXT_SQL.format(c='"end"'))
+
+SPATIAL_JOIN_SQL = "with " + ZONED_EVENTS_CTES + " select region, event_id, mpa_id, is_inside from pairs"
+
+TRANSFORM_REGIONS_SQL = "with " + ZONED_EVENTS_CTES + " select * from zoned"
+
+UNMATCHED_EVENTS_SQL = ("with " + ZONED_EVENTS_CTES
+                        + " select region, event_id from zoned where proximity_zone = 'outside'")
+
+ZONE_SUMMARY_SQL = "with " + ZONED_EVENTS_CTES + """,
+multi as (select region, count(*) as n from (select region, event_id from pairs group by all having count(*) >= 2)
+          group by region)
+select z.region, count(*) as events, count_if(proximity_zone = 'inside') as inside,
+       count_if(proximity_zone = 'edge') as edge, count_if(proximity_zone = 'outside') as outside,
+       coalesce(any_value(m.n), 0) as near_two_plus,
+       count_if(event_type = 'gap' and proximity_zone in ('inside', 'edge')) as gaps_near
+from zoned z left join multi m on m.region = z.region
+group by z.region
+"""
