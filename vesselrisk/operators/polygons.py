@@ -135,12 +135,15 @@ def region_shapes(catalog: DataFrame, areas: DataFrame, materialize: bool = Fals
     if not materialize:
         return picked
     # Parsed outlines feed several branches of every zoning plan; the layer is small next to
-    # the events, so it is written once to the shared checkpoint folder instead of re-parsed.
-    from vesselrisk.session import checkpoint_dir
-
-    checkpoint_dir(picked.sparkSession)
-    return picked.repartition(max(1, int(picked.sparkSession.conf.get("spark.sql.shuffle.partitions"))),
-                              "mpa_id", "shape").checkpoint(eager=True)
+    # the events, so it is written once as a table in the shared folder instead of being
+    # re-parsed per branch.  A written table keeps its size statistics for join planning.
+    from vesselrisk.session import fresh_run_dir
+
+    spark = picked.sparkSession
+    path = fresh_run_dir(spark, "shapes") + "/region_shapes"
+    picked.repartition(max(1, int(spark.conf.get("spark.sql.shuffle.partitions"))), "mpa_id", "shape") \
+        .write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def extract_region_polygons(catalog: DataFrame, areas: DataFrame) -> DataFrame:
