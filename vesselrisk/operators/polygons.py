@@ -180,3 +180,36 @@ def buffer_metric(areas: DataFrame, buffer_m: float = 10_000.0) -> DataFrame:
         (F.min("x") - m).alias("min_x"), (F.min("y") - m).alias("min_y"),
         (F.max("x") + m).alias("max_x"), (F.max("y") + m).alias("max_y"),
     )
+
+
+# Reference SQL (DuckDB), built on the brute-force zoning CTEs: the region shapes, names
+# and envelopes, and Web Mercator envelopes of all sites.
+def _zoned_sql(select: str) -> str:
+    from vesselrisk.operators.spatial import ZONED_EVENTS_CTES
+
+    return "with " + ZONED_EVENTS_CTES + select
+
+
+EXTRACT_REGION_POLYGONS_SQL = _zoned_sql(""",
+names as (
+    select cast(site_id as varchar) as mpa_id,
+           arg_min(struct_pack(n := site_name, c := iucn_cat),
+                   struct_pack(a := layer <> 'wdpa', b := site_name, c := iucn_cat)) as nm
+    from protected_areas where site_id is not null group by site_id)
+select distinct rs.region, rs.mpa_id, names.nm.n as mpa_name, names.nm.c as iucn_category
+from region_shapes rs left join names on names.mpa_id = rs.mpa_id
+""")
+
+BUFFER_DEGREES_SQL = _zoned_sql("""
+select rs.region, rs.mpa_id, min(rs.r) as radius_deg, min(e.ex0) - min(rs.r) as min_lon,
+       min(e.ey0) - min(rs.r) as min_lat, max(e.ex1) + min(rs.r) as max_lon, max(e.ey1) + min(rs.r) as max_lat
+from region_shapes rs join env e on e.mpa_id = rs.mpa_id and e.geometry = rs.geometry
+group by rs.region, rs.mpa_id
+""")
+
+BUFFER_METRIC_SQL = _zoned_sql("""
+select cast(mpa_id as bigint) as site_id,
+       min(6378137 * radians(x1)) - 10000 as min_x, min(6378137 * ln(tan(pi() / 4 + radians(y1) / 2))) - 10000 as min_y,
+       max(6378137 * radians(x1)) + 10000 as max_x, max(6378137 * ln(tan(pi() / 4 + radians(y1) / 2))) + 10000 as max_y
+from segs group by mpa_id
+""")

@@ -46,3 +46,29 @@ def event_quarantine(events: DataFrame) -> DataFrame:
     cols = ["event_id", "event_type", "lat", "lon"]
     failed = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in cols]))
     return events.withColumn("failed_checks", failed).where(F.size("failed_checks") > 0)
+
+
+def _quality_sql() -> str:
+    from vesselrisk.operators.marts import _mart_sql
+
+    return _mart_sql(""",
+ev as (select id as event_id, region, event_type, position.lat as lat, position.lon as lon
+       from raw_vessel_events where id is not null),
+mp as (select cast(site_id as varchar) as mpa_id from protected_areas where site_id is not null)
+select 'events' as table_name, 'event_id' as column_name, 'not_null' as check_name,
+       count_if(event_id is null) as failures from ev
+union all select 'events', 'event_type', 'not_null', count_if(event_type is null) from ev
+union all select 'events', 'lat', 'not_null', count_if(lat is null) from ev
+union all select 'events', 'lon', 'not_null', count_if(lon is null) from ev
+union all select 'effort', 'vessel_id', 'not_null', count_if(vessel_id is null) from raw_effort_reports
+union all select 'mpas', 'mpa_id', 'not_null', count_if(mpa_id is null) from mp
+union all select 'mart', 'vessel_id', 'not_null', count_if(vessel_id is null) from mart
+union all select 'events', 'event_id', 'unique', count(*) from (
+    select region, event_id from ev where event_id is not null group by all having count(*) > 1)
+union all select 'mpas', 'mpa_id', 'unique', count(*) from (
+    select mpa_id from mp where mpa_id is not null group by all having count(*) > 1)
+""".replace(",\nev as", "\n, ev as", 1))
+
+
+# Reference SQL (DuckDB) for the nine checks.
+DATA_QUALITY_REPORT_SQL = _quality_sql()

@@ -409,3 +409,41 @@ select z.region, count(*) as events, count_if(proximity_zone = 'inside') as insi
 from zoned z left join multi m on m.region = z.region
 group by z.region
 """
+
+ZONE_EVENTS_METRIC_SQL = "with " + ZONED_EVENTS_CTES + """,
+msegs as (
+    select mpa_id, geometry, part,
+           6378137 * radians(x1) as x1, 6378137 * ln(tan(pi() / 4 + radians(y1) / 2)) as y1,
+           6378137 * radians(x2) as x2, 6378137 * ln(tan(pi() / 4 + radians(y2) / 2)) as y2
+    from segs),
+menv as (
+    select mpa_id, geometry, least(min(x1), min(x2)) as ex0, least(min(y1), min(y2)) as ey0,
+           greatest(max(x1), max(x2)) as ex1, greatest(max(y1), max(y2)) as ey1
+    from msegs group by mpa_id, geometry),
+mev as (
+    select region, event_id, 6378137 * radians(lon) as px, 6378137 * ln(tan(pi() / 4 + radians(lat) / 2)) as py
+    from staged where lon is not null and lat is not null),
+mcand as (
+    select e.region, e.event_id, e.px, e.py, v.mpa_id, v.geometry
+    from mev e join menv v
+      on e.px between v.ex0 - 10000 and v.ex1 + 10000 and e.py between v.ey0 - 10000 and v.ey1 + 10000),
+mj as (
+    select c.region, c.event_id, c.px, c.py, s.mpa_id, s.geometry, s.part, s.x1, s.y1, s.x2, s.y2,
+           s.x2 - s.x1 as dx, s.y2 - s.y1 as dy
+    from mcand c join msegs s on s.mpa_id = c.mpa_id and s.geometry = c.geometry),
+mt as (
+    select *, case when dx * dx + dy * dy = 0 then 0.0
+                   else greatest(0.0, least(1.0, ((px - x1) * dx + (py - y1) * dy) / (dx * dx + dy * dy))) end as t
+    from mj),
+mparts as (
+    select region, event_id, mpa_id, geometry, part,
+           sum(case when (y1 > py) != (y2 > py) and px < x1 + (py - y1) * dx / dy then 1 else 0 end) % 2 = 1 as odd,
+           min(sqrt(power(px - (x1 + t * dx), 2) + power(py - (y1 + t * dy), 2))) as d
+    from mt group by region, event_id, mpa_id, geometry, part),
+mbest as (
+    select region, event_id, bool_or(odd and d > 0) as any_inside, bool_or((odd and d > 0) or d < 10000) as any_near
+    from mparts group by region, event_id)
+select s.region, s.event_id,
+       case when b.any_inside then 'inside' when b.any_near then 'edge' else 'outside' end as proximity_zone
+from staged s left join mbest b on b.region = s.region and b.event_id = s.event_id
+"""

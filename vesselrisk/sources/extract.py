@@ -99,3 +99,29 @@ def event_vessel_identity(events: DataFrame, registry: DataFrame) -> DataFrame:
     picked = j.groupBy("region", "event_id", e["vessel_id"].alias("vessel_id"), "start_ts").agg(
         F.max_by(rec, F.struct("valid_from", "ssvid")).alias("r"))
     return picked.select("region", "event_id", "vessel_id", "start_ts", "r.*")
+
+
+def _extract_events_sql() -> str:
+    from vesselrisk.operators.staging import UTC_TEXT_SQL
+
+    return f"""
+with g as (
+    select * from (
+        select id as event_id, event_type, {UTC_TEXT_SQL.format(c='"start"')} as start_ts,
+               position.lon as lon, position.lat as lat,
+               row_number() over (partition by id
+                                  order by fetched_at desc, "end" desc nulls last, start desc nulls last,
+                                           region desc, event_type desc, type desc nulls last,
+                                           to_json(position) desc nulls last, to_json(vessel) desc nulls last) as rn
+        from raw_vessel_events where id is not null)
+    where rn = 1)
+select w.region, g.event_id, g.event_type, g.start_ts
+from g join watch_regions w
+  on g.lon between w.bbox[1] and w.bbox[3] and g.lat between w.bbox[2] and w.bbox[4]
+ and cast(g.start_ts as date) between w.date_start and w.date_end
+ and list_contains(w.event_types, g.event_type)
+where g.lon is not null and g.lat is not null and g.start_ts is not null
+"""
+
+
+EXTRACT_REGION_EVENTS_SQL = _extract_events_sql()
