@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vesselrisk.functions.times import utc_ntz
@@ -26,22 +26,24 @@ def stage_events(raw: DataFrame) -> DataFrame:
     )
 
 
+def newest_copy_order() -> list:
+    """Order that puts the copy to keep first: latest `fetched_at`, then the row's own values
+    (nulls last), so the pick never depends on partitioning."""
+    return [
+        F.desc("fetched_at"), F.desc_nulls_last("end"), F.desc_nulls_last("start"), F.desc_nulls_last("type"),
+        F.desc_nulls_last("event_type"), F.desc_nulls_last(F.to_json("position")),
+        F.desc_nulls_last(F.to_json("vessel")),
+    ]
+
+
 def latest_fetch(raw: DataFrame) -> DataFrame:
     """One raw row per (region, id), the latest `fetched_at` winning.
 
-    A hash aggregate with `max_by` keeps map-side partial aggregation, so re-fetched ids
-    collapse before the shuffle; remaining ties are broken on the row's own values so the
-    pick never depends on partitioning.
+    `row_number() = 1` over (region, id) is planned as a window group limit, so every task
+    keeps one row per key before the shuffle; ids are near-unique, so no key is hot.
     """
-    keep = [c for c in raw.columns if c not in ("region", "id")]
-    order = F.struct("fetched_at", "end", "start", "type", "event_type",
-                     F.to_json("position"), F.to_json("vessel"))
-    picked = (
-        raw.where(F.col("id").isNotNull())
-        .groupBy("region", "id")
-        .agg(F.max_by(F.struct(*keep), order).alias("r"))
-    )
-    return picked.select("region", "id", *[F.col("r." + c).alias(c) for c in keep]).select(*raw.columns)
+    w = Window.partitionBy("region", "id").orderBy(*newest_copy_order())
+    return raw.where(F.col("id").isNotNull()).withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
 def staged_events_unique(raw: DataFrame) -> DataFrame:

@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def global_events(raw: DataFrame) -> DataFrame:
-    """Staged events as one global set keyed by event id, whatever their region tag:
-    for an id with several rows the latest `fetched_at` wins (a `max_by` aggregate)."""
-    from vesselrisk.operators.staging import stage_events
+    """Staged events as one global set keyed by event id, whatever their region tag: for an
+    id with several rows the latest `fetched_at` wins (a window group limit per id)."""
+    from vesselrisk.operators.staging import newest_copy_order, stage_events
 
-    keep = [c for c in raw.columns if c != "id"]
-    order = F.struct("fetched_at", "end", "start", "region", "event_type", "type",
-                     F.to_json("position"), F.to_json("vessel"))
-    g = raw.where(F.col("id").isNotNull()).groupBy("id").agg(F.max_by(F.struct(*keep), order).alias("e"))
-    return stage_events(g.select("id", "e.*"))
+    w = Window.partitionBy("id").orderBy(*newest_copy_order()[:3], F.desc("region"), *newest_copy_order()[3:])
+    one = raw.where(F.col("id").isNotNull()).withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+    return stage_events(one)
 
 
 def extract_region_events(events: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -111,7 +109,7 @@ with g as (
                position.lon as lon, position.lat as lat,
                row_number() over (partition by id
                                   order by fetched_at desc, "end" desc nulls last, start desc nulls last,
-                                           region desc, event_type desc, type desc nulls last,
+                                           region desc, type desc nulls last, event_type desc,
                                            to_json(position) desc nulls last, to_json(vessel) desc nulls last) as rn
         from raw_vessel_events where id is not null)
     where rn = 1)
@@ -125,3 +123,26 @@ where g.lon is not null and g.lat is not null and g.start_ts is not null
 
 
 EXTRACT_REGION_EVENTS_SQL = _extract_events_sql()
+
+
+def _event_identity_sql() -> str:
+    from vesselrisk.operators.spatial import ZONED_EVENTS_CTES
+
+    return "with " + ZONED_EVENTS_CTES + """
+select e.region, e.event_id, e.vessel_id, e.start_ts,
+       arg_max(struct_pack(valid_from := r.valid_from, ssvid := r.ssvid, imo := r.imo, ship_name := r.ship_name,
+                           callsign := r.callsign, registry_flag := r.flag, gear_type := r.gear_type,
+                           vessel_type := r.vessel_type),
+               struct_pack(a := r.valid_from, b := r.ssvid)) as rec
+from staged e left join vessel_registry r
+  on r.vessel_id = e.vessel_id and r.valid_from <= cast(e.start_ts as date)
+ and (r.valid_to is null or cast(e.start_ts as date) <= r.valid_to)
+group by e.region, e.event_id, e.vessel_id, e.start_ts
+"""
+
+
+EVENT_VESSEL_IDENTITY_SQL = ("select region, event_id, vessel_id, start_ts, rec.valid_from as valid_from, "
+                             "rec.ssvid as ssvid, rec.imo as imo, rec.ship_name as ship_name, "
+                             "rec.callsign as callsign, rec.registry_flag as registry_flag, "
+                             "rec.gear_type as gear_type, rec.vessel_type as vessel_type from ("
+                             + _event_identity_sql() + ")")
