@@ -10,6 +10,7 @@ from __future__ import annotations
 import contextlib
 import os
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,8 +55,12 @@ def single_writer(spark: SparkSession, table_path: str):
 
 def _materialized(df: DataFrame, target: str) -> DataFrame:
     """Cut the lineage to the shared checkpoint folder when `df` reads the table it replaces."""
+    def bare(p: str) -> str:
+        return urlparse(p).path.rstrip("/") if "://" in p or p.startswith("file:") else p.rstrip("/")
+
+    root = bare(target)
     try:
-        reads_target = any(f.startswith(target) or f.startswith("file:" + target) for f in df.inputFiles())
+        reads_target = any(bare(f) == root or bare(f).startswith(root + "/") for f in df.inputFiles())
     except Exception:
         reads_target = True
     if reads_target:
@@ -69,18 +74,18 @@ def _materialized(df: DataFrame, target: str) -> DataFrame:
 def replace_regions(df: DataFrame, path: str, regions: list[str]) -> None:
     """Replace the rows of `regions` in a region-partitioned Parquet table.
 
-    Rows of other regions stay as they are; a requested region without new rows is
-    emptied.  The result is computed fully before it replaces what it reads.
+    Rows of other regions stay as they are; a requested region without new rows ends up
+    empty; rerunning the same request gives the same table.  Each requested partition is
+    overwritten with an empty file set, then the new rows are appended, so the result is
+    computed exactly once.  A result that reads the table it replaces is first cut from
+    its lineage (checkpointed), so it is computed fully before anything is replaced.
     """
     requested = sorted(set(regions))
     new = _materialized(df.where(F.col("region").isin(requested)), path)
-    present = {r["region"] for r in new.select("region").distinct().collect()}
-    (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("region").parquet(path))
     empty = new.limit(0).drop("region")
     for region in requested:
-        if region not in present:
-            empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/region={region}")
+        empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/region={region}")
+    new.write.mode("append").partitionBy("region").parquet(path)
 
 
 def read_regions(spark: SparkSession, path: str, schema=None) -> DataFrame:
