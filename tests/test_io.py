@@ -144,3 +144,31 @@ def test_simplify_laws(spark):
     outer, tiny = got
     assert outer["ring"][0] == outer["ring"][-1] and outer["n_out"] <= outer["n_in"] == 401
     assert tiny["n_out"] == tiny["n_in"] == 4
+
+
+def test_region_feed_quarantine_and_restart(spark, tmp_path):
+    from vesselrisk.schemas import BUS_MESSAGES
+    from vesselrisk.streaming.feed import run_region_feed
+
+    # Made-up channel messages: two for the region, one for another, one upper-cased, one truncated.
+    def msg(off, region, text=None):
+        body = text or json.dumps({"region": region, "vessel_id": f"v{off}", "lon": 1.5, "lat": 2.5,
+                                   "ts": "2025-03-09T00:05:51", "reasons": json.dumps(["made up"])})
+        return (off, "anomalies", dt.datetime(2025, 4, 6, 0, off), body)
+
+    src = tmp_path / "src"
+    spark.createDataFrame([msg(0, "north"), msg(1, "south"), msg(2, "NORTH")], BUS_MESSAGES) \
+        .coalesce(1).write.parquet(str(src / "a"))
+    for i, f in enumerate(sorted((src / "a").glob("*.parquet"))):
+        f.rename(src / f"bus-{i}.parquet")
+    out, ckpt, quarantine = str(tmp_path / "out"), str(tmp_path / "ckpt"), str(tmp_path / "bad")
+    run_region_feed(spark, str(src), "north", out, ckpt, quarantine, name="bus-*")
+    spark.createDataFrame([msg(3, "north"), msg(4, "north", '{"region": "north", "vessel_id": "v4", "lo')],
+                          BUS_MESSAGES).coalesce(1).write.parquet(str(src / "b"))
+    for i, f in enumerate(sorted((src / "b").glob("*.parquet"))):
+        f.rename(src / f"bus-b{i}.parquet")
+    run_region_feed(spark, str(src), "north", out, ckpt, quarantine, name="bus-*")
+    rows = spark.read.parquet(out).collect()
+    assert sorted(r["offset"] for r in rows) == [0, 3]
+    assert all(r["reasons"] == ["made up"] and r["ts"] == dt.datetime(2025, 3, 9, 0, 5, 51) for r in rows)
+    assert [r["offset"] for r in spark.read.parquet(quarantine).collect()] == [4]
