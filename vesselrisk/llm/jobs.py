@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vesselrisk.llm import classifier
-from vesselrisk.llm.storage import corpus_table
+from vesselrisk.llm import classifier, repeats, rules, simhash
+from vesselrisk.llm.storage import corpus_table, written
 
 QUALITY_THRESHOLD = 0.3
 
@@ -26,3 +26,27 @@ def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
     score = classifier.quality_score(docs, quality_weights(spark, tables, docs))
     return (docs.select("doc_id", held_out().alias("held_out"), score.alias("score"))
             .withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int")))
+
+
+def rule_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Signals of every document and whether the rules, weighed by their estimated accuracy, keep it."""
+    docs = corpus_table(spark, tables, "documents")
+    voted = rules.rule_votes(written(docs.select("doc_id", rules.text_signals("text").alias("signals"))))
+    base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    good = rules.good_probability("votes", rules.fit_rules(voted))
+    return (voted.select("doc_id", "signals.*", good.alias("good_probability"))
+            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                    base_failed.alias("base_failed"), (~base_failed & (F.col("good_probability") >= 0.5)).alias("kept"),
+                    "good_probability"))
+
+
+def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """Group the documents whose SimHash fingerprints are linked within two bits."""
+    return simhash.near_duplicates(corpus_table(spark, tables, "documents"), shingle=3, distance=2)
+
+
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Remove 13-word passages that an earlier document holds; count them and give a digest of the words left."""
+    kept = repeats.remove_repeats(corpus_table(spark, tables, "documents"), window=13)
+    words = F.array_join(F.array_remove(F.split(F.coalesce("text", F.lit("")), rules.SPACE + "+"), ""), " ")
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
