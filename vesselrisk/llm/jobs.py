@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vesselrisk.llm import classifier, repeats, rules, simhash
+from vesselrisk.llm import classifier, packing, repeats, rules, simhash
 from vesselrisk.llm.storage import corpus_table, written
 
 QUALITY_THRESHOLD = 0.3
 
 
+def tokenizer_file(name: str) -> str:
+    """Path of a public tokenizer file in the folder that TOKENIZER_DIR names on every machine."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def held_out(key: str = "doc_id") -> Column:
     """True for the fifth of the documents whose labels no model may learn."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % 5 == 0
@@ -28,16 +35,24 @@ def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
             .withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int")))
 
 
+def judged_by_rules(signalled: DataFrame) -> DataFrame:
+    """`signalled` (with `signals`) plus base_failed, good_probability and kept.
+
+    Short texts and texts that mostly repeat themselves fail outright; the rules decide on the others.
+    """
+    voted = rules.rule_votes(signalled)
+    n_words, n_repeat_words = F.col("signals.n_words"), F.col("signals.n_repeat_words")
+    return (voted.withColumn("base_failed", (n_words < 50) | (100 * n_repeat_words > 50 * n_words))
+            .withColumn("good_probability", rules.good_probability("votes", rules.fit_rules(voted)))
+            .withColumn("kept", ~F.col("base_failed") & (F.col("good_probability") >= 0.5)))
+
+
 def rule_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Signals of every document and whether the rules, weighed by their estimated accuracy, keep it."""
     docs = corpus_table(spark, tables, "documents")
-    voted = rules.rule_votes(written(docs.select("doc_id", rules.text_signals("text").alias("signals"))))
-    base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    good = rules.good_probability("votes", rules.fit_rules(voted))
-    return (voted.select("doc_id", "signals.*", good.alias("good_probability"))
-            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                    base_failed.alias("base_failed"), (~base_failed & (F.col("good_probability") >= 0.5)).alias("kept"),
-                    "good_probability"))
+    judged = judged_by_rules(written(docs.select("doc_id", rules.text_signals("text").alias("signals"))))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *[f"signals.{c}" for c in counts], "base_failed", "kept", "good_probability")
 
 
 def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
@@ -50,3 +65,9 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     kept = repeats.remove_repeats(corpus_table(spark, tables, "documents"), window=13)
     words = F.array_join(F.array_remove(F.split(F.coalesce("text", F.lit("")), rules.SPACE + "+"), ""), " ")
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
+    """Tokenize all documents and pack them into sequences of 2048 tokens, with a digest of each piece's ids."""
+    packed = packing.pack(corpus_table(spark, tables, "documents"), tokenizer_file("byte_bpe_50k.json"), size=2048)
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32"), "sequence_id", "offset")

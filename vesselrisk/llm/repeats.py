@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vesselrisk.llm.words import HASHES
 
@@ -173,7 +174,8 @@ def remove_repeats(docs: DataFrame, *, window: int = 13, key: str = "doc_id", te
     known = of_docs.applyInArrow(anchors, f"{hashes}, twice binary").groupBy("range").applyInArrow(shared, "block long, hashes binary")
     found = of_docs.cogroup(known.groupBy("block")).applyInArrow(windows, f"{hashes}, ids binary")
     known = found.groupBy("range").applyInArrow(earlier, "block long, hashes binary")
-    rest = blocks.schema["rest"].dataType.simpleString()
-    result = of_docs.cogroup(known.groupBy("block")).applyInArrow(cut, f"text binary, rest {rest}, n_words long, n_removed long")
+    schema = (StructType().add("text", "binary").add("rest", blocks.schema["rest"].dataType)
+              .add("n_words", "long").add("n_removed", "long"))
+    result = of_docs.cogroup(known.groupBy("block")).applyInArrow(cut, schema)
     return result.select(*[F.col("text").cast("string").alias(c) if c == text else F.col("rest")[c].alias(c)
                            for c in docs.columns if c == text or c in others], "n_words", "n_removed")
