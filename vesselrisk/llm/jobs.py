@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vesselrisk.llm import classifier, packing, repeats, rules, simhash
+from vesselrisk.llm import classifier, packing, repeats, rules, sharding, simhash, tokencounts
 from vesselrisk.llm.storage import corpus_table, written
 
 QUALITY_THRESHOLD = 0.3
@@ -71,3 +71,21 @@ def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
     """Tokenize all documents and pack them into sequences of 2048 tokens, with a digest of each piece's ids."""
     packed = packing.pack(corpus_table(spark, tables, "documents"), tokenizer_file("byte_bpe_50k.json"), size=2048)
     return packed.select("doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def sharded_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Shuffle all documents into eight shards, and tell where each would go if there were nine."""
+    record = F.col("record")
+    found = sharding.shard(corpus_table(spark, tables, "documents"), shards=8)
+    return found.select(
+        record["doc_id"].alias("doc_id"), (F.coalesce(F.octet_length(record["text"]), F.lit(0)) + 1).cast("long").alias("size"),
+        F.crc32(F.coalesce(record["text"], F.lit("")).cast("binary")).alias("text_crc32"), F.lit("key").alias("law"),
+        "shard", "slot", sharding.shard_of(record["doc_id"], 9).alias("grown_shard"))
+
+
+def token_counts(spark: SparkSession, tables: str, limit: int = 2048) -> DataFrame:
+    """Size of every document in bytes and tokens, and whether it exceeds a model's context."""
+    docs = corpus_table(spark, tables, "documents")
+    count = tokencounts.token_count(docs, tokenizer_file("word_bpe_49k.json"))
+    return (docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), count.alias("n_tokens"))
+            .withColumn("over_limit", F.col("n_tokens") > limit))
