@@ -7,10 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vesselrisk.llm import classifier, packing, repeats, rules, sharding, simhash, tokencounts
+from vesselrisk.llm import classifier, neighbours, packing, repeats, rules, sharding, simhash, tokencounts, urls
 from vesselrisk.llm.storage import corpus_table, written
 
 QUALITY_THRESHOLD = 0.3
+URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/")]
 
 
 def tokenizer_file(name: str) -> str:
@@ -89,3 +90,14 @@ def token_counts(spark: SparkSession, tables: str, limit: int = 2048) -> DataFra
     count = tokencounts.token_count(docs, tokenizer_file("word_bpe_49k.json"))
     return (docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), count.alias("n_tokens"))
             .withColumn("over_limit", F.col("n_tokens") > limit))
+
+
+def url_verdicts(pages: DataFrame, links: DataFrame) -> DataFrame:
+    """Allow or block every page by the url rules, or else by the trust that links carry to its host."""
+    return urls.judge_urls(pages, links.union(urls.page_links(pages)), URL_RULES)
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    vectors = corpus_table(spark, tables, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 100 = 0"), k=10)
