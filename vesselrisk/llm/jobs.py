@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vesselrisk.llm import classifier, neighbours, packing, repeats, rules, sharding, simhash, tokencounts, urls
+from vesselrisk.llm import classifier, neighbours, packing, pieces, repeats, rules, sharding, simhash, tokencounts, urls
 from vesselrisk.llm.storage import corpus_table, written
 
 QUALITY_THRESHOLD = 0.3
@@ -101,3 +101,12 @@ def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """The ten nearest embeddings of every hundredth one."""
     vectors = corpus_table(spark, tables, "embeddings")
     return neighbours.nearest(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def sampled_segmentations(spark: SparkSession, tables: str) -> DataFrame:
+    """One sampled segmentation of every document, and whether it decodes to the very same text."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    docs = corpus_table(spark, tables, "documents")
+    cut = docs.select("doc_id", "text", pieces.sampled_pieces("text", "doc_id", model).alias("piece_ids"))
+    return cut.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"),
+                      (pieces.decoded("piece_ids", model) == F.coalesce("text", F.lit(""))).alias("lossless"))
