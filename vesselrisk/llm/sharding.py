@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vesselrisk.session import checkpoint_dir
 
@@ -49,9 +50,13 @@ def write_shards(docs: DataFrame, path: str, *, shards: int, key: str = "doc_id"
      .write.partitionBy("shard").parquet(path))
 
 
-def read_shards(spark, path: str) -> DataFrame:
-    """The records of `write_shards` with their shard and slot, a gapless number from 0 in the shard's order."""
-    stored = spark.read.parquet(path)
+def read_shards(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The records of `write_shards`, of this `schema`, with their shard and slot.
+
+    A slot is a gapless number from 0 in the shard's order.
+    """
+    files = StructType().add("bucket", "integer").add("position", "integer").add("record", schema).add("shard", "integer")
+    stored = spark.read.schema(files).parquet(path)
     sizes = stored.groupBy("shard", "bucket").agg(F.count("*").alias("n"))
     before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("shard", "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
@@ -63,4 +68,4 @@ def shard(docs: DataFrame, *, shards: int, key: str = "doc_id", text: str = "tex
     """`docs`, sharded into a new folder beside the checkpoints: record, shard and slot."""
     path = f"{checkpoint_dir(docs.sparkSession).rstrip('/')}/shards-{uuid.uuid4().hex}"
     write_shards(docs, path, shards=shards, key=key, text=text, seed=seed)
-    return read_shards(docs.sparkSession, path)
+    return read_shards(docs.sparkSession, path, docs.schema)

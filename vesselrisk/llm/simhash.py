@@ -25,7 +25,7 @@ from vesselrisk.llm.storage import checkpointed
 
 HASH_SEED = 42
 #: Fingerprints in a subtree at which the trie isn't dealt out further, and the greatest dealing depth.
-SUBTREE, MAX_DEPTH = 1 << 15, 24
+SUBTREE, MAX_DEPTH = 1 << 13, 24
 #: Pairs of fingerprints at which a pair of nodes is compared directly, and pairs held at a time.
 LEAF_PAIRS, AT_ONCE = 256, 1 << 20
 
