@@ -6,7 +6,8 @@ from tests.conftest import data_dir
 from vesselrisk.plans.batch import run_regions
 from vesselrisk.sources.tables import Tables
 
-RESULTS = ["mart_events_mpa", "mart_vessel_effort", "result_vessels", "result_mpa_scores", "result_hotspots"]
+RESULTS = ["mart_events_mpa", "mart_vessel_effort", "result_vessels", "result_mpa_scores", "result_hotspots",
+           "hotspot_tiles", "mpa_tiles"]
 
 
 def snapshot(spark, out):

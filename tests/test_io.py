@@ -10,10 +10,11 @@ from tests.conftest import data_dir
 from vesselrisk.functions.times import utc_ntz
 from vesselrisk.operators import anomalies, serving
 from vesselrisk.operators.simplify import douglas_peucker, simplify_polygons
+from vesselrisk.sinks.anomaly_log import append_anomalies
 from vesselrisk.sinks.tables import append_rows, replace_regions
 from vesselrisk.sources import landing
 from vesselrisk.sources.regions import UnknownRegion, bbox_polygon, month_ranges
-from vesselrisk.streaming.feed import run_log_feed
+from vesselrisk.streaming.feed import log_feed, region_feed, run_log_feed
 from vesselrisk.sources.tables import Tables
 
 
@@ -56,6 +57,41 @@ def test_replace_regions_is_idempotent_and_clears(spark, tmp_path):
     assert got == [("b", 2)]
 
 
+def test_a_failing_write_leaves_the_old_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.chdir(tmp_path)
+    old = spark.createDataFrame([("a", 1), ("b", 2)], "region string, v int")
+    for path in ("plain", str(tmp_path / "with space")):
+        old.write.partitionBy("region").parquet(path if path != "plain" else str(tmp_path / path))
+        path = path if path != "plain" else str(tmp_path / path)
+        broken = spark.read.parquet(path).withColumn("v", F.raise_error(F.lit("made-up failure")).cast("int"))
+        with pytest.raises(Exception, match="made-up failure"):
+            replace_regions(broken, path, ["a"])
+        assert sorted(map(tuple, spark.read.parquet(path).select("region", "v").collect())) == [("a", 1), ("b", 2)]
+        replace_regions(spark.read.parquet(path).withColumn("v", F.col("v") + 5), path, ["a"])
+        assert sorted(map(tuple, spark.read.parquet(path).select("region", "v").collect())) == [("a", 6), ("b", 2)]
+
+
+def test_feeds_read_tables_of_several_files(spark, tmp_path):
+    tables = Tables(spark, data_dir("sf0.001"))
+    for name in ("anomaly_log", "bus_messages"):
+        getattr(tables, name).repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    ids = [r["id"] for r in log_feed(spark, str(tmp_path), str(tmp_path / "log")).collect()]
+    assert sorted(ids) == sorted(r["id"] for r in tables.anomaly_log.collect())
+    whole, parts = (region_feed(spark, d, "salt_strait", str(tmp_path / run)).collect()
+                    for d, run in ((data_dir("sf0.001"), "one"), (str(tmp_path), "many")))
+    assert len(whole) > 0 and sorted(map(str, whole)) == sorted(map(str, parts))
+
+
+def test_two_appends_never_share_an_id(spark, tmp_path):
+    flagged = spark.createDataFrame([("r", "tern", ["f"], ["made up"]), ("r", "skua", [], [])],
+                                    "region string, vessel_id string, flags array<string>, reasons array<string>")
+    near = spark.createDataFrame([("r", "tern", 1.0, 2.0, dt.datetime(2025, 1, 1))],
+                                 "region string, vessel_id string, lon double, lat double, start_ts timestamp_ntz")
+    log = str(tmp_path / "log")
+    first = [append_anomalies(flagged, near, log).first()["id"] for _ in range(3)]
+    assert first == [1, 2, 3] == sorted(r["id"] for r in spark.read.parquet(log).collect())
+
+
 def test_consecutive_ids_and_appends(spark, tmp_path):
     rows = spark.createDataFrame([(f"r{i % 3}", f"v{i:03d}") for i in range(50)], "region string, vessel_id string")
     numbered = anomalies.consecutive_ids(rows, ["region", "vessel_id"], 11, parts=4).collect()
@@ -65,8 +101,7 @@ def test_consecutive_ids_and_appends(spark, tmp_path):
     one = spark.createDataFrame([(1, "r", "v", 0.0, 0.0, dt.datetime(2025, 1, 1), '["x"]')],
                                 "id long, region string, vessel_id string, lon double, lat double, ts timestamp_ntz, reasons string")
     append_rows(one, log)
-    start = spark.read.parquet(log).agg((F.max("id") + 1).alias("start"))
-    again = anomalies.consecutive_ids(one.drop("id"), ["region", "vessel_id"], start)
+    again = anomalies.consecutive_ids(one.drop("id"), ["region", "vessel_id"], 2)
     append_rows(again.select(*one.columns), log)
     assert sorted(r["id"] for r in spark.read.parquet(log).collect()) == [1, 2]
 

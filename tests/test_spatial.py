@@ -1,6 +1,5 @@
 """Zoning: inside beats edge beats outside, exact against a brute force, and partition-proof."""
 
-import numpy as np
 import pytest
 
 from tests.conftest import data_dir
@@ -24,8 +23,8 @@ def world(spark):
                        [3.0, 56.0], [2.0, 56.0], [2.0, 52.0]])
     multi = multipolygon([square(8.0, 58.0, 8.5, 58.5)], [square(9.0, 58.0, 9.5, 58.5)])
     areas = areas_df(spark, [
-        (1, "The square", polygon(square(-91.0, -1.0, -90.0, 0.0)), "wdpa"),
-        (2, "Overlapping square", polygon(square(-90.5, -0.5, -89.5, 0.5)), "wdpa"),
+        (1, "The square", polygon(square(-93.2, 2.3, -91.6, 3.9)), "wdpa"),
+        (2, "Overlapping square", polygon(square(-92.1, 3.4, -90.9, 4.6)), "wdpa"),
         (3, "Holed", holed, "wdpa"),
         (4, "Concave", concave, "wdpa"),
         (5, "Two parts", multi, "oecm"),
@@ -33,21 +32,21 @@ def world(spark):
         (7, "Listed", polygon(square(-86.0, 1.0, -85.5, 1.5)), "wdpa"),
         (8, "Not listed: leading space in the list", polygon(square(-86.0, 2.0, -85.5, 2.5)), "wdpa"),
         (9, "Far away", polygon(square(50.0, 50.0, 51.0, 51.0)), "wdpa"),
-        (None, "No id", polygon(square(-91.0, -1.0, -90.0, 0.0)), "wdpa"),
+        (None, "No id", polygon(square(-93.2, 2.3, -91.6, 3.9)), "wdpa"),
         (10, "No geometry", None, "wdpa"),
     ])
     pts = [
-        ("in_square", "equator", -90.75, -0.75), ("edge_square", "equator", -90.5, -1.005),
-        ("outside", "equator", 10.0, 10.0), ("on_outline", "equator", -91.0, -0.9),
-        ("on_vertex", "equator", -91.0, -1.0), ("in_both", "equator", -90.25, -0.25),
+        ("in_square", "equator", -92.9, 2.5), ("edge_square", "equator", -92.4, 2.27),
+        ("outside", "equator", 12.5, -7.0), ("on_outline", "equator", -93.2, 3.1),
+        ("on_vertex", "equator", -93.2, 2.3), ("in_both", "equator", -91.8, 3.6),
         ("in_hole", "equator", -88.0, 0.0), ("near_hole_ring", "equator", -88.45, 0.0),
-        ("in_holed", "equator", -88.8, 0.8), ("corner_round", "equator", -91.06, -1.06), ("corner_cut", "equator", -91.07, -1.07),
-        ("corner_far", "equator", -91.07, -1.0701 - R),
+        ("in_holed", "equator", -88.8, 0.8), ("corner_round", "equator", -93.26, 2.24), ("corner_cut", "equator", -93.27, 2.23),
+        ("corner_far", "equator", -93.27, 2.2299 - R),
         ("in_notch", "north", 4.0, 55.0), ("near_notch_wall", "north", 3.05, 55.0),
         ("in_concave", "north", 5.5, 55.0), ("in_part2", "north", 9.25, 58.25),
         ("between_parts", "north", 8.55, 58.25), ("far_between_parts", "north", 8.75, 58.25), ("null_pos", "north", None, None),
         ("listed_in", "listed", -85.75, 1.25), ("unlisted_in", "listed", -85.75, 2.25),
-        ("other_region_area", "north", -90.75, -0.75),
+        ("other_region_area", "north", -92.9, 2.5),
     ]
     events = events_df(spark, [(e, r, x, y, "v1", "fishing", "2025-01-05T00:00:00Z", "2025-01-05T01:00:00Z")
                                for e, r, x, y in pts])
@@ -152,14 +151,19 @@ def test_one_zoned_row_per_staged_event(spark):
 def test_metric_zones(spark):
     from vesselrisk.operators.polygons import site_shapes
 
-    areas = areas_df(spark, [(1, "The square", polygon(square(-91.0, -1.0, -90.0, 0.0)), "wdpa")])
-    events = events_df(spark, [
-        ("a", "r", -90.5, -0.5, "v", "fishing", None, None),
-        ("b", "r", -89.98, -0.5, "v", "fishing", None, None),
-        ("c", "r", 50.0, 50.0, "v", "fishing", None, None),
-    ])
+    # At 61 degrees north, 10 km in Web Mercator metres are 0.09 degrees of longitude.
+    areas = areas_df(spark, [(30, "Fjord mouth", polygon(square(3.0, 61.0, 4.2, 61.7)), "wdpa")])
+    events = events_df(spark, [(e, "r", lon, lat, "v", "fishing", None, None) for e, lon, lat in (
+        ("within", 3.3, 61.2), ("close", 4.28, 61.5), ("just_off", 4.3, 61.5), ("far", -20.0, 30.0))])
     staged = staging.staged_events_unique(events)
     got = {r["event_id"]: r["proximity_zone"]
            for r in spatial.zone_events_metric(staged, site_shapes(areas)).collect()}
-    assert got == {"a": "inside", "b": "edge", "c": "outside"}
-    assert np.isfinite(R)
+    assert got == {"within": "inside", "close": "edge", "just_off": "outside", "far": "outside"}
+
+
+def test_a_hot_cell_can_be_split(spark):
+    """Candidate pairs are dealt out by point between the cell join and the window over them."""
+    _, catalog, events, shapes = jobs._zone_parts(spark, data_dir("sf0.001"))
+    plan = spatial.spatial_join(events, shapes, catalog)._jdf.queryExecution().executedPlan().toString()
+    window = plan[plan.index("Window [max("):]
+    assert "REPARTITION_BY_COL" in window[:window.index("Join")]

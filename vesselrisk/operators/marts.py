@@ -7,7 +7,7 @@ shuffle key is reached.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 NEAR = ("inside", "edge")
@@ -119,20 +119,27 @@ def vessel_features(mart: DataFrame, dark: DataFrame) -> DataFrame:
 
 def latest_near_event(zoned: DataFrame) -> DataFrame:
     """Each vessel's most recent inside/edge event; ties go to the lowest event_id and a null
-    start loses to any other.  A `min_by` aggregate, so no per-vessel sort is needed."""
+    start loses to any other.  A window group limit: tasks keep one row per vessel before the shuffle."""
     near = zoned.where(F.col("vessel_id").isNotNull() & F.col("proximity_zone").isin(*NEAR))
-    order = F.struct(
-        F.col("start_ts").isNull().alias("no_start"),
-        (-F.unix_micros(F.col("start_ts").cast("timestamp"))).alias("newest"),
-        F.col("event_id").alias("event_id"),
-    )
-    row = F.struct("event_id", "start_ts", "lon", "lat", "mpa_id", "proximity_zone")
-    picked = near.groupBy("region", "vessel_id").agg(F.min_by(row, order).alias("e"))
-    return picked.select(
-        "region", "vessel_id", "e.event_id", "e.start_ts", "e.lon", "e.lat", "e.mpa_id", "e.proximity_zone"
+    newest = Window.partitionBy("region", "vessel_id").orderBy(F.desc_nulls_last("start_ts"), "event_id")
+    return near.withColumn("turn", F.row_number().over(newest)).where("turn = 1").select(
+        "region", "vessel_id", "event_id", "start_ts", "lon", "lat", "mpa_id", "proximity_zone"
     )
 
 
+def effort_in_areas(effort: DataFrame, centres_inside: DataFrame, names: DataFrame) -> DataFrame:
+    """Fishing hours and vessels per region, protected area and month.
+
+    `centres_inside` lists the areas that hold each effort cell centre (region, lon, lat, mpa_id); a
+    report in overlapping areas counts for each.
+    """
+    named = effort.where(F.col("vessel_id").isNotNull()).join(centres_inside, ["region", "lon", "lat"])
+    months = named.groupBy("region", "mpa_id", "report_month").agg(
+        F.sum("hours").alias("fishing_hours"), F.countDistinct("vessel_id").alias("n_vessels"))
+    return months.join(names, ["region", "mpa_id"]).select(
+        "region", "mpa_id", "report_month", "mpa_name", "iucn_category", "fishing_hours", "n_vessels")
+
+
 # Reference SQL (DuckDB, over the input tables registered as views) for the effort jobs.
 EFFORT_TOTALS_SQL = """
 select region, vessel_id, sum(hours) as total_fishing_hours

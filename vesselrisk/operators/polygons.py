@@ -13,7 +13,9 @@ from vesselrisk.operators.staging import site_id_text
 def parse_polygons(areas: DataFrame) -> DataFrame:
     """Every protected-area row with its geometry as nested arrays, envelope and vertex count."""
     parsed = areas.select("site_id", "layer", geometry_parts(F.col("geometry")).alias("parts"))
-    parsed = parsed.withColumn("parts", F.when(parts_valid(F.col("parts")), F.col("parts")))
+    # Coordinates that can't be read leave a null inside the parts.
+    readable = F.forall(F.flatten(F.array("parts")), lambda polygon: polygon.isNotNull())
+    parsed = parsed.withColumn("parts", F.when(readable, F.col("parts")))
     env = parts_envelope(F.col("parts"))
     return parsed.select(
         "site_id",
@@ -28,11 +30,12 @@ def parse_polygons(areas: DataFrame) -> DataFrame:
 
 
 def site_names(areas: DataFrame) -> DataFrame:
-    """One name row per site id: the 'wdpa' layer row if any, else the lowest-named row."""
+    """One row per site id: of the 'wdpa' layer if there is one, then the lowest name and category, nulls last."""
     named = areas.where(F.col("site_id").isNotNull())
     pick = F.min_by(
         F.struct(F.col("site_name").alias("mpa_name"), F.col("iucn_cat").alias("iucn_category")),
-        F.struct((F.col("layer") != "wdpa").alias("not_wdpa"), "site_name", "iucn_cat"),
+        F.struct((F.col("layer") != "wdpa").alias("not_wdpa"), F.isnull("site_name").alias("unnamed"), "site_name",
+                 F.isnull("iucn_cat").alias("no_category"), "iucn_cat"),
     )
     return (
         named.groupBy(site_id_text(F.col("site_id")).alias("mpa_id"))
@@ -87,7 +90,7 @@ def shape_segments(shapes: DataFrame, keys: list[str]) -> DataFrame:
     return segs.where((F.col("x1") != F.col("x2")) | (F.col("y1") != F.col("y2")))
 
 
-def region_shapes(catalog: DataFrame, areas: DataFrame, materialize: bool = False) -> DataFrame:
+def region_shapes(catalog: DataFrame, areas: DataFrame) -> DataFrame:
     """Each region's protected-area shapes: the polygon meets the region's closed box and,
     when the region has an allow-list, the site id text is one of its entries exactly.
 
@@ -132,18 +135,7 @@ def region_shapes(catalog: DataFrame, areas: DataFrame, materialize: bool = Fals
     keep_cols = ["region", "mpa_id", "shape", "parts", "min_lon", "min_lat", "max_lon", "max_lat", "radius_deg"]
     picked = inside_box.select(*keep_cols).unionByName(
         border.join(met, ["region", "mpa_id", "shape"]).select(*keep_cols))
-    if not materialize:
-        return picked
-    # Parsed outlines feed several branches of every zoning plan; the layer is small next to
-    # the events, so it is written once as a table in the shared folder instead of being
-    # re-parsed per branch.  A written table keeps its size statistics for join planning.
-    from vesselrisk.session import fresh_run_dir
-
-    spark = picked.sparkSession
-    path = fresh_run_dir(spark, "shapes") + "/region_shapes"
-    picked.repartition(max(1, int(spark.conf.get("spark.sql.shuffle.partitions"))), "mpa_id", "shape") \
-        .write.parquet(path)
-    return spark.read.parquet(path)
+    return picked
 
 
 def extract_region_polygons(catalog: DataFrame, areas: DataFrame) -> DataFrame:
@@ -194,7 +186,7 @@ EXTRACT_REGION_POLYGONS_SQL = _zoned_sql(""",
 names as (
     select cast(site_id as varchar) as mpa_id,
            arg_min(struct_pack(n := site_name, c := iucn_cat),
-                   struct_pack(a := layer <> 'wdpa', b := site_name, c := iucn_cat)) as nm
+                   struct_pack(a := layer <> 'wdpa', b := site_name is null, c := site_name, d := iucn_cat is null, e := iucn_cat)) as nm
     from protected_areas where site_id is not null group by site_id)
 select distinct rs.region, rs.mpa_id, names.nm.n as mpa_name, names.nm.c as iucn_category
 from region_shapes rs left join names on names.mpa_id = rs.mpa_id

@@ -36,7 +36,7 @@ RULE_GAP = Rule("gap_near_mpa", "gap_event_count", "Potential AIS transponder ga
 RULE_DARK = Rule(
     "dark_then_reappear",
     "dark_then_reappear_count",
-    "Apparently went dark near a protected area and reappeared at it %d time(s).",
+    "Potential silence at a protected area: %d gap(s), each followed by activity at the same area.",
 )
 RULE_ENCOUNTER = Rule(
     "encounter_inside_mpa", "encounter_count_inside", "Potential encounter(s) with other vessels inside a protected area: %d."

@@ -15,8 +15,8 @@ The join is an equi-join on grid cells, never a theta join over all pairs of a r
   straddling the radius are opened into exact segment tests.
 
 Cell counts are bounded by the area covered, not by the number of events; the per-pair
-work stays in whole-stage codegen with partial aggregation before the shuffle, and hot
-cells (busy ports) are split by AQE's skew-join handling.
+work stays in whole-stage codegen with partial aggregation before the shuffle.  Candidate
+pairs are dealt out again by point after the cell join, so AQE can split a hot cell (a busy port).
 """
 
 from __future__ import annotations
@@ -150,8 +150,10 @@ def buffer_pairs(
     whole = (F.col("dmax") < r) if strict else (F.col("dmax") <= r)
     pair = pair.where(reach | F.col("on_path"))
     part_keys = ["gkey", *point_keys, *POLY]
-    certain = F.max(whole.cast("int")).over(Window.partitionBy("i", "j", *part_keys)) == 1
-    pair = pair.withColumn("certain", certain)
+    # Dealt out by point before the window: a join whose parent needs its partitioning can't be split,
+    # and a busy port's cell would stay in one task.
+    certain = F.max(whole.cast("int")).over(Window.partitionBy(*part_keys)) == 1
+    pair = pair.repartition(*part_keys).withColumn("certain", certain)
     opened = pair.where(F.col("on_path") | (F.col("dmin") == 0) | (reach & ~F.col("certain")))
     chunk_keys = ["gkey", *POLY, "ring", "chunk"]
     opened = opened.select("gkey", *point_keys, "i", "j", "grid", "x", "y", *POLY, "ring", "chunk").join(
@@ -217,10 +219,10 @@ def spatial_join(events: DataFrame, shapes: DataFrame, catalog: DataFrame) -> Da
 
 def best_zone(events: DataFrame, pairs: DataFrame) -> DataFrame:
     """One row per event: 'inside' beats 'edge' beats 'outside'; the lowest mpa_id (as text)
-    of the winning zone, null when outside."""
+    of the winning zone, null when outside; `n_near` areas hold the event in their buffer."""
     best = pairs.groupBy("region", "event_id").agg(
         F.min(F.when(F.col("is_inside"), F.col("mpa_id"))).alias("in_mpa"),
-        F.min("mpa_id").alias("near_mpa"),
+        F.min("mpa_id").alias("near_mpa"), F.count("*").alias("n_near"),
     )
     z = events.join(best, ["region", "event_id"], "left")
     zone = (
@@ -275,23 +277,15 @@ def zone_events_metric(events: DataFrame, site_shapes: DataFrame, buffer_m: floa
     return z.select("region", "event_id", zone.alias("proximity_zone"))
 
 
-def zone_summary(zoned: DataFrame, pairs: DataFrame) -> DataFrame:
+def zone_summary(zoned: DataFrame) -> DataFrame:
     """Per region: events by zone, events near two or more areas and gaps inside or near."""
-    multi = (
-        pairs.groupBy("region", "event_id").count().where(F.col("count") >= 2)
-        .groupBy("region").agg(F.count(F.lit(1)).alias("near_two_plus"))
-    )
     z = F.col("proximity_zone")
-    counts = zoned.groupBy("region").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.count_if(z == "inside").alias("inside"),
-        F.count_if(z == "edge").alias("edge"),
-        F.count_if(z == "outside").alias("outside"),
+    return zoned.groupBy("region").agg(
+        F.count("*").alias("events"),
+        *[F.count_if(z == zone).alias(zone) for zone in ("inside", "edge", "outside")],
+        F.count_if(F.col("n_near") >= 2).alias("near_two_plus"),
         F.count_if((F.col("event_type") == "gap") & z.isin("inside", "edge")).alias("gaps_near"),
     )
-    out = counts.join(multi, "region", "left").fillna(0, ["near_two_plus"])
-    return out.select("region", "events", "inside", "edge", "outside",
-                      F.col("near_two_plus").cast("bigint").alias("near_two_plus"), "gaps_near")
 
 
 # Reference SQL (DuckDB, over the input tables registered as views): a brute-force zoning of
@@ -309,8 +303,10 @@ staged as (
                position.lat as lat, position.lon as lon, vessel.id as vessel_id, vessel.flag as vessel_flag,
                row_number() over (partition by region, id
                                   order by fetched_at desc, "end" desc nulls last, start desc nulls last,
-                                           type desc nulls last, event_type desc nulls last,
-                                           to_json(position) desc nulls last, to_json(vessel) desc nulls last) as rn
+                                           type desc nulls last, position.lat desc nulls last,
+                                           position.lon desc nulls last, vessel.id desc nulls last,
+                                           vessel.name desc nulls last, vessel.flag desc nulls last,
+                                           vessel.type desc nulls last, event_type desc nulls last) as rn
         from raw_vessel_events where id is not null)
     where rn = 1),
 shapes as (

@@ -29,11 +29,7 @@ def stage_events(raw: DataFrame) -> DataFrame:
 def newest_copy_order() -> list:
     """Order that puts the copy to keep first: latest `fetched_at`, then the row's own values
     (nulls last), so the pick never depends on partitioning."""
-    return [
-        F.desc("fetched_at"), F.desc_nulls_last("end"), F.desc_nulls_last("start"), F.desc_nulls_last("type"),
-        F.desc_nulls_last("event_type"), F.desc_nulls_last(F.to_json("position")),
-        F.desc_nulls_last(F.to_json("vessel")),
-    ]
+    return [F.desc("fetched_at"), *[F.desc_nulls_last(c) for c in ("end", "start", "type", "position", "vessel", "event_type")]]
 
 
 def latest_fetch(raw: DataFrame) -> DataFrame:

@@ -11,12 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vesselrisk.functions.jsonlists import parse_list, to_json_list
-from vesselrisk.operators import anomalies, cells, marts, polygons, quality, rules, runs, serving, spatial, staging
+from vesselrisk.operators import (
+    anomalies, cells, evidence, marts, polygons, quality, rules, runs, serving, spatial, staging, tracks,
+)
 from vesselrisk.operators.forest import isolation_forest as fit_and_score_forest
 from vesselrisk.operators.simplify import simplify_polygons as simplify_rings
 from vesselrisk.operators.tiles import hotspot_tiles as tile_hotspots
 from vesselrisk.operators.tiles import mpa_tiles as tile_mpas
 from vesselrisk.plans import pipeline
+from vesselrisk.sinks.anomaly_log import append_anomalies
 from vesselrisk.sinks.tables import append_rows, read_regions, replace_regions
 from vesselrisk.session import fresh_run_dir
 from vesselrisk.sources import extract
@@ -198,7 +201,7 @@ def zone_summary(spark, d):
     """Per region: events by zone, near two or more areas, and gaps near areas."""
     _, catalog, events, shapes = _zone_parts(spark, d)
     pairs = spatial.spatial_join(events, shapes, catalog)
-    return spatial.zone_summary(spatial.best_zone(events, pairs), pairs)
+    return spatial.zone_summary(spatial.best_zone(events, pairs))
 
 
 def assign_cell(spark, d):
@@ -243,7 +246,7 @@ def export_hotspot_features(spark, d):
 
 
 def hotspot_tiles(spark, d):
-    """Zoom pyramid of hotspot cells, dropping the lowest-intensity cells of over-full tiles."""
+    """Zoom pyramid of hotspot cells, merged into coarser squares where a tile would get too full."""
     return tile_hotspots(_hotspots(spark, d))
 
 
@@ -332,6 +335,27 @@ def json_lists(spark, d):
                     parse_list(F.col("reasons_json")).alias("reasons_back"))
 
 
+def vessel_tracks(spark, d):
+    """Each vessel's events as tracks between transponder gaps, with the dark period before each."""
+    return tracks.vessel_tracks(staging.staged_events_unique(_t(spark, d).raw_vessel_events))
+
+
+def flag_evidence(spark, d):
+    """The events behind every flag of every vessel."""
+    return evidence.flag_evidence(zoned_once(spark, d))
+
+
+def effort_in_mpas(spark, d):
+    """Fishing hours inside each protected area per month, with the area's category."""
+    t = _t(spark, d)
+    catalog = catalog_of(t.watch_regions)
+    centres = t.raw_effort_reports.where("vessel_id is not null").select("region", "lon", "lat").distinct()
+    points = centres.withColumn("event_id", F.struct("lon", "lat"))
+    pairs = spatial.spatial_join(points, polygons.region_shapes(catalog, t.protected_areas), catalog)
+    inside = pairs.where("is_inside").select("region", "event_id.lon", "event_id.lat", "mpa_id")
+    return marts.effort_in_areas(t.raw_effort_reports, inside, polygons.extract_region_polygons(catalog, t.protected_areas))
+
+
 def latest_near_event(spark, d):
     """Each vessel's most recent inside/edge event."""
     return marts.latest_near_event(_zoned(spark, d))
@@ -359,14 +383,25 @@ def score_regions(spark, d):
 
 
 def record_anomalies(spark, d):
-    """New anomaly rows for flagged vessels, ids after the log's maximum, appended to the log."""
+    """New anomaly rows for flagged vessels, appended to the log with ids after its highest.
+
+    The input tables are left alone: the log is continued in the results folder.
+    """
     t = _t(spark, d)
     zoned = zoned_once(spark, d)
-    feats = pipeline.features_of(zoned, t.raw_effort_reports)
-    rows = anomalies.new_anomalies(rules.apply_rules(feats), marts.latest_near_event(zoned), t.anomaly_log)
-    path = fresh_run_dir(spark, "anomalies") + "/result_anomalies"
-    append_rows(rows.withColumn("reasons", to_json_list(F.col("reasons"))), path)
-    return rows
+    log_path = fresh_run_dir(spark, "anomalies") + "/result_anomalies"
+    append_rows(t.anomaly_log, log_path)
+    flagged = rules.apply_rules(pipeline.features_of(zoned, t.raw_effort_reports))
+    return append_anomalies(flagged, marts.latest_near_event(zoned), log_path)
+
+
+def mpa_scores_forest(spark, d):
+    """Areas scored by the forest-based vessel scores of the same run, written per region."""
+    inp = _inputs(spark, d)
+    scores = pipeline.run_plan(inp).mpa_scores
+    path = fresh_run_dir(spark, "area-scores") + "/result_mpa_scores"
+    replace_regions(scores, path, [r["region"] for r in inp.regions.select("region").collect()])
+    return read_regions(spark, path).select(*scores.columns)
 
 
 # Serving and feed ---------------------------------------------------------------------
@@ -418,9 +453,14 @@ def anomaly_feed(spark, d):
 # Runs ---------------------------------------------------------------------------------
 
 def run_counts(spark, d):
-    """Per region: vessel rows and anomaly-log rows a run reports."""
+    """Per region: vessel rows and anomaly-log rows a run reports.
+
+    A run reports one row for each vessel that has an event or an effort report.
+    """
     t = _t(spark, d)
-    return runs.run_counts(t.watch_regions, _features(spark, d), t.anomaly_log)
+    seen = staging.staged_events_unique(t.raw_vessel_events).select("region", "vessel_id").union(
+        t.raw_effort_reports.select("region", "vessel_id"))
+    return runs.run_counts(t.watch_regions, seen.where("vessel_id is not null").distinct(), t.anomaly_log)
 
 
 def latest_runs(spark, d):

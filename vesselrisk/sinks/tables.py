@@ -1,6 +1,6 @@
 """Region-partitioned snapshot tables and append-only logs on Parquet.
 
-Snapshot tables are replaced one region at a time with Spark's partition overwrite, so a
+Snapshot tables are replaced by region with Spark's dynamic partition overwrite, so a
 rerun of some regions leaves every other region untouched and is idempotent.  Logs are
 appended by one writer at a time, guarded by an exclusive lock file.
 """
@@ -10,10 +10,10 @@ from __future__ import annotations
 import contextlib
 import os
 import uuid
-from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -31,6 +31,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         return os.path.exists(path)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True when a table is a folder of part files rather than one file."""
+    fs, jpath = _hadoop_fs(spark, path)
+    return bool(fs.isDirectory(jpath))
+
+
 @contextlib.contextmanager
 def single_writer(spark: SparkSession, table_path: str):
     """Hold an exclusive lock file next to a table while appending to it.
@@ -45,6 +51,7 @@ def single_writer(spark: SparkSession, table_path: str):
         out = fs.create(jpath, False)
     except Exception as exc:
         raise RuntimeError(f"another writer holds {lock}") from exc
+    fs.deleteOnExit(jpath)  # a crashed run doesn't block the next one
     out.write(bytearray(token.encode()))
     out.close()
     try:
@@ -53,39 +60,31 @@ def single_writer(spark: SparkSession, table_path: str):
         fs.delete(jpath, False)
 
 
-def _materialized(df: DataFrame, target: str) -> DataFrame:
-    """Cut the lineage to the shared checkpoint folder when `df` reads the table it replaces."""
-    def bare(p: str) -> str:
-        return urlparse(p).path.rstrip("/") if "://" in p or p.startswith("file:") else p.rstrip("/")
+def _region_folder(spark: SparkSession, path: str, region: str) -> str:
+    """Partition folder of a region, its name escaped as Spark's writer does."""
+    escape = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+    return f"{path.rstrip('/')}/region={escape(region)}"
 
-    root = bare(target)
-    try:
-        reads_target = any(bare(f) == root or bare(f).startswith(root + "/") for f in df.inputFiles())
-    except Exception:
-        reads_target = True
-    if reads_target:
-        from vesselrisk.session import checkpoint_dir
 
-        checkpoint_dir(df.sparkSession)
-        return df.checkpoint(eager=True)
-    return df
-
-
-def replace_regions(df: DataFrame, path: str, regions: list[str]) -> None:
-    """Replace the rows of `regions` in a region-partitioned Parquet table.
+def replace_regions(df: DataFrame, path: str, regions: list[str], kind: str = "parquet") -> None:
+    """Replace the rows of `regions` in a region-partitioned table of files of one `kind`.
 
     Rows of other regions stay as they are; a requested region without new rows ends up
-    empty; rerunning the same request gives the same table.  Each requested partition is
-    overwritten with an empty file set, then the new rows are appended, so the result is
-    computed exactly once.  A result that reads the table it replaces is first cut from
-    its lineage (checkpointed), so it is computed fully before anything is replaced.
+    empty; rerunning the same request gives the same table.  All new rows are written beside
+    the table and take their place only when the write has succeeded, so `df` may read the
+    table it replaces, and a failure leaves the old rows as they were.
     """
+    spark = df.sparkSession
     requested = sorted(set(regions))
-    new = _materialized(df.where(F.col("region").isin(requested)), path)
-    empty = new.limit(0).drop("region")
-    for region in requested:
-        empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/region={region}")
-    new.write.mode("append").partitionBy("region").parquet(path)
+    new = df.where(F.col("region").isin(requested))
+    written = Observation()
+    counts = [F.count_if(F.col("region") == r).alias(f"n{k}") for k, r in enumerate(requested)]
+    (new.observe(written, F.count("*").alias("n"), *counts)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("region").format(kind).save(path))
+    nothing = spark.createDataFrame([], StructType([f for f in new.schema if f.name != "region"]))
+    for k, region in enumerate(requested):
+        if not written.get[f"n{k}"]:
+            nothing.write.mode("overwrite").format(kind).save(_region_folder(spark, path, region))
 
 
 def read_regions(spark: SparkSession, path: str, schema=None) -> DataFrame:
