@@ -167,3 +167,25 @@ def test_a_hot_cell_can_be_split(spark):
     plan = spatial.spatial_join(events, shapes, catalog)._jdf.queryExecution().executedPlan().toString()
     window = plan[plan.index("Window [max("):]
     assert "REPARTITION_BY_COL" in window[:window.index("Join")]
+
+
+def test_effort_inside_areas_equals_a_plain_count(spark):
+    d = data_dir("odd")
+    t, catalog, _, shapes = jobs._zone_parts(spark, d)
+    rows = [r for r in t.raw_effort_reports.collect() if r["vessel_id"] is not None]
+    centres = sorted({(r["region"], f"{r['lon']} {r['lat']}", r["lon"], r["lat"]) for r in rows})
+    areas = [(r["region"], r["mpa_id"], r["parts"], r["radius_deg"]) for r in shapes.collect()]
+    inside = {}
+    for (region, centre, mpa), is_inside in brute_pairs(centres, areas).items():
+        if is_inside:
+            inside.setdefault((region, centre), []).append(mpa)
+    want = {}
+    for r in rows:
+        for mpa in inside.get((r["region"], f"{r['lon']} {r['lat']}"), []):
+            want.setdefault((r["region"], mpa, r["report_month"]), []).append(r)
+    got = {(r["region"], r["mpa_id"], r["report_month"]): r for r in jobs.effort_in_mpas(spark, d).collect()}
+    assert set(got) == set(want) != set()
+    for key, reports in want.items():
+        hours = [r["hours"] for r in reports if r["hours"] is not None]
+        assert got[key]["fishing_hours"] == (pytest.approx(sum(hours)) if hours else None)
+        assert got[key]["n_vessels"] == len({r["vessel_id"] for r in reports})

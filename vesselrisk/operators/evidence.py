@@ -35,3 +35,33 @@ def flag_evidence(zoned: DataFrame) -> DataFrame:
     return direct.unionByName(dark).select(
         "region", "vessel_id", "flag", "event_id", "event_type", "start_ts", "end_ts", "lon", "lat", "mpa_id",
         "proximity_zone", "reappeared_ts")
+
+
+def _evidence_sql() -> str:
+    from vesselrisk.operators.spatial import ZONED_EVENTS_CTES
+
+    columns = "event_id, event_type, start_ts, end_ts, lon, lat, mpa_id, proximity_zone"
+    direct = "\nunion all\n".join(
+        f"select region, vessel_id, '{rule.name}' as flag, {columns}, cast(null as timestamp) as reappeared_ts "
+        f"from zoned where vessel_id is not null and {test}"
+        for rule, test in (
+            (RULE_INSIDE, "proximity_zone = 'inside'"), (RULE_GAP, "event_type = 'gap'"),
+            (RULE_ENCOUNTER, "event_type = 'encounter' and proximity_zone = 'inside'"),
+            (RULE_LOITERING, "event_type = 'loitering' and proximity_zone = 'inside'")))
+    return "with " + ZONED_EVENTS_CTES + f""",
+near as (
+    select * from zoned where vessel_id is not null and mpa_id is not null and proximity_zone in ('inside', 'edge')),
+back as (
+    select g.region, g.event_id, min(e.start_ts) as reappeared_ts
+    from near g join near e on e.region = g.region and e.vessel_id = g.vessel_id and e.mpa_id = g.mpa_id
+    where g.event_type = 'gap' and e.event_type <> 'gap' and e.start_ts >= g.end_ts
+    group by g.region, g.event_id)
+{direct}
+union all
+select region, vessel_id, '{RULE_DARK.name}' as flag, {columns}, reappeared_ts
+from near join back using (region, event_id)
+"""
+
+
+# Reference SQL (DuckDB, over the input tables registered as views).
+FLAG_EVIDENCE_SQL = _evidence_sql()
