@@ -11,6 +11,7 @@ from vesselrisk.functions.times import utc_ntz
 from vesselrisk.operators import anomalies, serving
 from vesselrisk.operators.simplify import douglas_peucker, simplify_polygons
 from vesselrisk.sinks.anomaly_log import append_anomalies
+from vesselrisk.sinks.landing import land_missing
 from vesselrisk.sinks.tables import append_rows, replace_regions
 from vesselrisk.sources import landing
 from vesselrisk.sources.regions import UnknownRegion, bbox_polygon, month_ranges
@@ -82,6 +83,20 @@ def test_feeds_read_tables_of_several_files(spark, tmp_path):
     assert len(whole) > 0 and sorted(map(str, whole)) == sorted(map(str, parts))
 
 
+def test_a_second_landing_finds_nothing_to_do(spark, tmp_path):
+    tables, out = Tables(spark, data_dir("sf0.001")), str(tmp_path)
+    first = land_missing(tables, out).collect()
+    assert len(first) > 0 and land_missing(tables, out).count() == 0
+    ledger = spark.read.parquet(out + "/landed_files.parquet").collect()
+    assert sorted((r["region"], r["dataset"]) for r in ledger) == sorted(map(tuple, first))
+    events = [(r["region"], r["dataset"]) for r in first if r["dataset"].startswith("events:")]
+    landed = spark.read.parquet(out + "/events").groupBy("region", "dataset").count().collect()
+    raw = {(r["region"], "events:" + r["event_type"]): r["count"]
+           for r in tables.raw_vessel_events.groupBy("region", "event_type").count().collect()}
+    assert {(r["region"], r["dataset"]): r["count"] for r in landed} == {k: raw[k] for k in events if k in raw} != {}
+    assert all((r["size_bytes"] > 0) == ((r["region"], r["dataset"]) in raw) for r in ledger if "events" in r["dataset"])
+
+
 def test_two_appends_never_share_an_id(spark, tmp_path):
     flagged = spark.createDataFrame([("r", "tern", ["f"], ["made up"]), ("r", "skua", [], [])],
                                     "region string, vessel_id string, flags array<string>, reasons array<string>")

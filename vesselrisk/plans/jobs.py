@@ -20,6 +20,7 @@ from vesselrisk.operators.tiles import hotspot_tiles as tile_hotspots
 from vesselrisk.operators.tiles import mpa_tiles as tile_mpas
 from vesselrisk.plans import pipeline
 from vesselrisk.sinks.anomaly_log import append_anomalies
+from vesselrisk.sinks.landing import land_missing
 from vesselrisk.sinks.tables import append_rows, read_regions, replace_regions
 from vesselrisk.session import fresh_run_dir
 from vesselrisk.sources import extract
@@ -113,9 +114,8 @@ def event_vessel_identity(spark, d):
 
 
 def incremental_ingest(spark, d):
-    """(region, dataset) pairs still to land."""
-    t = _t(spark, d)
-    return extract.missing_landings(t.watch_regions, t.landed_files)
+    """Land the (region, dataset) pairs that haven't landed yet, and list them."""
+    return land_missing(_t(spark, d), fresh_run_dir(spark, "landing"))
 
 
 # Staging and checks -------------------------------------------------------------------

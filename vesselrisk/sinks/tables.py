@@ -37,6 +37,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.isDirectory(jpath))
 
 
+def folder_size(spark: SparkSession, path: str) -> int:
+    """Bytes of all files below a folder; 0 if there is none."""
+    fs, jpath = _hadoop_fs(spark, path)
+    return fs.getContentSummary(jpath).getLength() if fs.exists(jpath) else 0
+
+
 @contextlib.contextmanager
 def single_writer(spark: SparkSession, table_path: str):
     """Hold an exclusive lock file next to a table while appending to it.
