@@ -61,6 +61,10 @@ PROTECTED_AREAS = _s(
     ("geometry", StringType()),
 )
 
+# A landed GeoJSON file of protected areas; a geometry stays JSON text.
+AREA_PROPERTIES = StructType([f for f in PROTECTED_AREAS.fields if f.name != "geometry"])
+AREA_COLLECTION = _s(("features", ArrayType(_s(("properties", AREA_PROPERTIES), ("geometry", StringType())))))
+
 VESSEL_REGISTRY = _s(
     ("vessel_id", StringType()), ("ssvid", StringType()), ("imo", StringType()),
     ("ship_name", StringType()), ("callsign", StringType()), ("flag", StringType()),

@@ -2,7 +2,7 @@
 
 Landed layout: `<root>/region=<region>/event_type=<type>/*.json` (JSON Lines, one event
 per line, splittable) for events and `<root>/region=<region>/*` (one JSON array per file)
-for effort reports.  Partition discovery is switched off and the tags are parsed from
+for effort reports and GeoJSON areas.  Partition discovery is switched off and the tags are parsed from
 each row's `_metadata.file_path`, so the schema is exactly the declared one plus the tags.
 Missing folders simply contribute no files.
 """
@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from vesselrisk.schemas import EFFORT_RECORD, EVENT_RECORD
+from vesselrisk.schemas import AREA_COLLECTION, AREA_PROPERTIES, EFFORT_RECORD, EVENT_RECORD
 from vesselrisk.sinks.tables import path_exists
 
 
@@ -44,3 +45,16 @@ def scan_effort(spark: SparkSession, root: str) -> DataFrame:
     raw = spark.read.schema(EFFORT_RECORD).option("multiLine", "true").option("recursiveFileLookup", "true") \
         .json(root)
     return raw.select(_tag("region").alias("region"), *cols)
+
+
+def scan_polygons(spark: SparkSession, root: str) -> DataFrame:
+    """Every feature of the landed protected-area GeoJSON files, tagged with its region from the folder.
+
+    Files hold a FeatureCollection each and are read whole; a region may have any number of them, or none.
+    """
+    if path_exists(spark, root):
+        files = (spark.read.schema(AREA_COLLECTION).option("multiLine", "true").option("recursiveFileLookup", "true")
+                 .json(root).select(_tag("region").alias("region"), F.explode("features").alias("f")))
+    else:
+        files = spark.createDataFrame([], StructType().add("region", "string").add("f", AREA_COLLECTION["features"].dataType.elementType))
+    return files.select("region", *[f"f.properties.{c}" for c in AREA_PROPERTIES.names], "f.geometry")
