@@ -61,6 +61,8 @@ class WordLengths(dict):
         self.path, self.whole = path, whole
         self.special = [t.content for t in _library(path).get_added_tokens_decoder().values()]
         self.pre_tokens = regex.compile(PRE_TOKEN)
+        self.merge = _library(path).model.tokenize
+        self.letters = {byte: letter for letter, byte in byte_alphabet().items()}
 
     def __missing__(self, word: str) -> int:
         if len(self) >= MAX_CACHED_WORDS:
@@ -68,7 +70,8 @@ class WordLengths(dict):
         if max(word) > LAST_COMMON or any(s in word for s in self.special):
             n = _length(self.path, word)
         else:
-            n = sum(1 if t in self.whole else _length(self.path, t) for t in self.pre_tokens.findall(word.lower()))
+            n = sum(1 if t in self.whole else len(self.merge(t.encode().decode("latin-1").translate(self.letters)))
+                    for t in self.pre_tokens.findall(word.lower()))
         self[word] = n
         return n
 
