@@ -100,10 +100,12 @@ def test_segmentation_is_lossless_and_reproducible(spark):
     model = tokenizer_file("piece_bpe_32k.model")
     rows = [(k, t) for k, t in enumerate(hard_texts())]
     docs = odd_docs(spark, rows + [(10**6, None)])
-    cut = docs.select("doc_id", "text", pieces.sampled_pieces("text", "doc_id", model, seed=3).alias("ids"))
-    first = {r["doc_id"]: r for r in cut.select("*", pieces.decoded("ids", model).alias("back")).collect()}
-    assert all(r["back"] == (r["text"] or "") for r in first.values())
-    assert {r["doc_id"]: r["ids"] for r in cut.repartition(5, F.rand(1)).collect()} == {k: r["ids"] for k, r in first.items()}
+    cut = pieces.sampled_pieces(docs, model, seed=3)
+    texts = dict(rows)
+    first = {r["doc_id"]: r for r in cut.select("*", pieces.decoded("piece_ids", model).alias("back")).collect()}
+    assert all(r["lossless"] and r["back"] == texts.get(k, "") for k, r in first.items()) and len(first) == len(rows) + 1
+    again = pieces.sampled_pieces(docs.repartition(5, F.rand(1)), model, seed=3).collect()
+    assert {r["doc_id"]: r["piece_ids"] for r in again} == {k: r["piece_ids"] for k, r in first.items()}
     library = SentencePieceProcessor(model_file=model)
-    assert library.decode(first[2002]["ids"]) == rows[2002][1]
-    assert docs.limit(0).select(pieces.sampled_pieces("text", "doc_id", model)).count() == 0
+    assert library.decode(first[2002]["piece_ids"]) == rows[2002][1]
+    assert pieces.sampled_pieces(docs.limit(0), model).count() == 0

@@ -105,8 +105,5 @@ def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
 
 def sampled_segmentations(spark: SparkSession, tables: str) -> DataFrame:
     """One sampled segmentation of every document, and whether it decodes to the very same text."""
-    model = tokenizer_file("piece_bpe_32k.model")
-    docs = corpus_table(spark, tables, "documents")
-    cut = docs.select("doc_id", "text", pieces.sampled_pieces("text", "doc_id", model).alias("piece_ids"))
-    return cut.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"),
-                      (pieces.decoded("piece_ids", model) == F.coalesce("text", F.lit(""))).alias("lossless"))
+    cut = pieces.sampled_pieces(corpus_table(spark, tables, "documents"), tokenizer_file("piece_bpe_32k.model"))
+    return cut.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), "lossless")

@@ -10,18 +10,20 @@ words of a group of texts are filtered side by side, and then all of its words a
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
-#: Characters of text that are segmented together, unless a single text is longer.
-TOGETHER = 4_000_000
+#: Bytes of text that are segmented together, unless a single text is longer.
+TOGETHER = 1_000_000
 
 _FACTOR = np.uint64(0xD1342543DE82EF95)
 _TABLE_BITS = np.uint64(22)
@@ -183,32 +185,44 @@ def segment(texts: list[str], seeds: np.ndarray, pieces: Vocabulary, sharpness:
     return whole, np.bincount(text, size, len(texts)).astype(np.int64)
 
 
-def sampled_pieces(text: Column | str, key: Column | str, model: str, *, seed: int = 0, sharpness: float = 1.0) -> Column:
-    """Piece ids of one random segmentation per row, under the SentencePiece file `model`.
+def read_back(ids: np.ndarray, pieces: Vocabulary) -> str:
+    """The text of a row's piece ids."""
+    return b"".join(map(pieces.reads.__getitem__, ids.tolist()))[1:].decode()
+
+
+def sampled_pieces(docs: DataFrame, model: str, *, key: str = "doc_id", text: str = "text", seed: int = 0,
+                   sharpness: float = 1.0) -> DataFrame:
+    """One random segmentation per row under the SentencePiece file `model`: the key, piece_ids and lossless.
 
     The same key, seed and text always give the same pieces. A greater `sharpness` favours likely pieces.
-    Characters outside the vocabulary become byte pieces. Null and empty texts have no pieces.
+    Characters outside the vocabulary become byte pieces. Null and empty texts have no pieces. `lossless`
+    tells whether the pieces decode to the very same text.
     """
-    @F.arrow_udf(ArrayType(IntegerType()))
-    def encode(texts: pa.Array, seeds: pa.Array) -> pa.Array:
-        texts, seeds = [t or "" for t in texts.to_pylist()], seeds.to_numpy()
-        group = np.cumsum([len(t) for t in texts]) // TOGETHER
-        ids, sizes = [np.empty(0, np.int32)], [np.zeros(1, np.int64)]
-        for rows in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(group)) + 1):
-            if len(rows):
-                found, n = segment(texts[rows[0]:rows[-1] + 1], seeds[rows], vocabulary(model), sharpness)
-                ids.append(found)
-                sizes.append(n)
-        return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)), pa.int32()), pa.array(np.concatenate(ids)))
-
-    return encode(text, F.xxhash64(F.lit(seed), key))
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = vocabulary(model)
+        for batch in batches:
+            size = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+            cuts = [0, *(np.flatnonzero(np.diff(size // TOGETHER)) + 1), batch.num_rows]
+            for part in (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if a < b):
+                texts = [t or "" for t in part["text"].to_pylist()]
+                ids, n = segment(texts, part["seed"].to_numpy(), pieces, sharpness)
+                ends = np.append(0, np.cumsum(n))
+                same = [read_back(ids[a:b], pieces) == t for t, a, b in zip(texts, ends, ends[1:])]
+                yield pa.RecordBatch.from_arrays(
+                    [part["key"], pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids)), pa.array(same, pa.bool_())],
+                    ["key", "piece_ids", "lossless"])
+
+    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(F.lit(seed), key).alias("seed"))
+    schema = StructType().add("key", rows.schema["key"].dataType).add("piece_ids", ArrayType(IntegerType())).add("lossless", "boolean")
+    return rows.mapInArrow(encode, schema).withColumnRenamed("key", key)
 
 
 def decoded(ids: Column | str, model: str) -> Column:
     """The text that piece ids spell; null for null."""
     @F.arrow_udf(StringType())
     def decode(rows: pa.Array) -> pa.Array:
-        reads = vocabulary(model).reads
-        return pa.array([None if r is None else b"".join(map(reads.__getitem__, r))[1:].decode() for r in rows.to_pylist()], pa.string())
+        pieces, values = vocabulary(model), rows.values.to_numpy()
+        spans = zip(rows.offsets.to_pylist(), rows.offsets[1:].to_pylist(), rows.is_valid().to_pylist())
+        return pa.array([read_back(values[a:b], pieces) if known else None for a, b, known in spans], pa.string())
 
     return decode(ids)
