@@ -24,7 +24,7 @@ from vesselrisk.llm.words import HASHES
 
 PERIOD, COVER = 7, (0, 1, 3)
 #: UTF-8 bytes of text in a block.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 _FACTORS = np.random.default_rng(13).integers(0, 2**63, 4096, np.uint64) * np.uint64(2) + np.uint64(1)

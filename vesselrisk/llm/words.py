@@ -9,7 +9,7 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
-MAX_CACHED_WORDS = 500_000
+MAX_CACHED_WORDS = 200_000
 
 
 class WordCodes(dict):
