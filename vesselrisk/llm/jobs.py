@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vesselrisk.llm import classifier, neighbours, packing, pieces, repeats, rules, sharding, simhash, tokencounts, urls
-from vesselrisk.llm.storage import corpus_table, written
+from vesselrisk.llm import (
+    classifier, compression, neighbours, packing, pieces, prefixes, repeats, rules, sharding, simhash, tokencounts, tokenfiles, urls,
+)
+from vesselrisk.llm.digests import list_digests
+from vesselrisk.llm.storage import corpus_table, new_folder, written
 
 QUALITY_THRESHOLD = 0.3
 URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/")]
@@ -107,3 +111,29 @@ def sampled_segmentations(spark: SparkSession, tables: str) -> DataFrame:
     """One sampled segmentation of every document, and whether it decodes to the very same text."""
     cut = pieces.sampled_pieces(corpus_table(spark, tables, "documents"), tokenizer_file("piece_bpe_32k.model"))
     return cut.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), "lossless")
+
+
+def compressed_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Codes of four bytes for all embeddings, how far each is from its vector, and the error per label."""
+    coded, books = compression.compress_vectors(corpus_table(spark, tables, "embeddings"), "label")
+    coded = written(coded.select(F.col("key").alias("vec_id"), F.lower(F.hex("code")).alias("code"), "error", "rest.label"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel())).encode()).hexdigest()
+    totals = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return (coded.join(totals, F.col("label").eqNullSafe(F.col("of")), "left")
+            .select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")))
+
+
+def shared_prefixes(turns: DataFrame, members: DataFrame) -> DataFrame:
+    """What conversations have in common from their first turn on, with a digest of those that end at each node."""
+    trie = prefixes.prefix_trie(turns, members)
+    ended = list_digests(trie.ends, "node", "conv_id")
+    return trie.nodes.join(ended, "node", "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved_bytes").alias("saved_tokens"),
+        F.coalesce("sha256", F.lit(hashlib.sha256().hexdigest())).alias("ends_sha256"))
+
+
+def stored_token_ids(spark: SparkSession, tables: str) -> DataFrame:
+    """Write the token ids of all documents in key order, read the files back and give a digest of each document's ids."""
+    path = new_folder(spark, "tokens")
+    tokenfiles.write_token_ids(corpus_table(spark, tables, "documents"), path, tokenizer_file("byte_bpe_50k.json"))
+    return tokenfiles.read_token_ids(spark, path).select("doc_id", "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))

@@ -20,8 +20,13 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def new_folder(spark: SparkSession, label: str) -> str:
+    """Path for a new table beside the checkpoints."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+
 def written(df: DataFrame) -> DataFrame:
     """`df`, written once as Parquet to a new folder beside the checkpoints and read back."""
-    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/corpus-{uuid.uuid4().hex}"
+    path = new_folder(df.sparkSession, "corpus")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
