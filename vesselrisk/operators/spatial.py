@@ -36,6 +36,8 @@ SEG = ["x1", "y1", "x2", "y2"]
 # Consecutive outline segments grouped under one bounding box.
 CHUNK_SEGMENTS = 32
 POLY = ["mpa_id", "shape", "part"]
+# Grid columns under which a row's segments are listed together.
+BLOCK_CELLS = 16
 
 
 def _ref_x(i, g):
@@ -72,15 +74,23 @@ def _local_cells(chunks: DataFrame) -> DataFrame:
 
 
 def _row_crossings(seg: DataFrame) -> DataFrame:
-    """Segments listed under every grid row whose reference line they straddle."""
+    """Segments listed under every grid row whose reference line they straddle.
+
+    A cell's parity can only be odd between the polygon's western end and the segment, so each segment is
+    listed there only, by blocks of `BLOCK_CELLS` columns.
+    """
     ymin = F.least("y1", "y2") / F.col("grid") - F.lit(0.5 + REF_DY)
     ymax = F.greatest("y1", "y2") / F.col("grid") - F.lit(0.5 + REF_DY)
-    rows = seg.select(
-        "gkey", "grid", *POLY, *SEG,
+    ends = seg.groupBy("gkey", *POLY).agg(F.min(F.least("x1", "x2")).alias("west"))
+    width = F.col("grid") * BLOCK_CELLS
+    rows = seg.join(ends, ["gkey", *POLY]).select(
+        "gkey", "grid", *POLY, *SEG, "west",
         F.explode(F.sequence(F.ceil(ymin) - 1, F.floor(ymax) + 1)).alias("j"),
     ).withColumn("j", F.col("j").cast("bigint"))
-    ry = _ref_y("j", "grid")
-    return rows.where(planar.straddles(ry, "y1", "y2")).select("gkey", "j", *POLY, *SEG)
+    crossing = rows.where(planar.straddles(_ref_y("j", "grid"), "y1", "y2"))
+    # One column more on either side, as the reference point lies off the cell's western edge.
+    first, last = F.floor((F.col("west") - F.col("grid")) / width), F.floor((F.greatest("x1", "x2") + F.col("grid")) / width)
+    return crossing.select("gkey", "j", *POLY, *SEG, F.explode(F.sequence(first, last)).alias("block"))
 
 
 def buffer_pairs(
@@ -115,7 +125,7 @@ def buffer_pairs(
 
     rows = _row_crossings(seg)
     parity = (
-        occupied.join(rows, ["gkey", "j"])
+        occupied.withColumn("block", F.floor(F.col("i") / BLOCK_CELLS)).join(rows, ["gkey", "j", "block"])
         .where(planar.right_of(_ref_x("i", "grid"), _ref_y("j", "grid"), *SEG))
         .groupBy("gkey", "i", "j", *POLY)
         .agg((F.count(F.lit(1)) % 2 == 1).alias("ref_odd"))

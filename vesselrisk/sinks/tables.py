@@ -8,13 +8,16 @@ appended by one writer at a time, guarded by an exclusive lock file.
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
 import os
-import uuid
+import socket
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from vesselrisk.session import fresh_run_dir
+
 
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -47,23 +50,36 @@ def folder_size(spark: SparkSession, path: str) -> int:
 def single_writer(spark: SparkSession, table_path: str):
     """Hold an exclusive lock file next to a table while appending to it.
 
-    The lock is created atomically (create-if-absent) and removed on exit; it is the only
-    file this module ever deletes, and only the one it created.
+    The lock is created atomically (create-if-absent) and names its holder. It is deleted on exit, also when
+    the process ends early, and never by anyone else. A process that is killed leaves it behind;
+    the next writer then fails with the holder's name, and an operator decides.
     """
     lock = table_path.rstrip("/") + ".writer.lock"
-    token = uuid.uuid4().hex
     fs, jpath = _hadoop_fs(spark, lock)
     try:
         out = fs.create(jpath, False)
     except Exception as exc:
-        raise RuntimeError(f"another writer holds {lock}") from exc
-    fs.deleteOnExit(jpath)  # a crashed run doesn't block the next one
-    out.write(bytearray(token.encode()))
+        raise RuntimeError(f"another writer holds {lock}: {_first_line(fs, jpath)}") from exc
+    fs.deleteOnExit(jpath)
+    out.write(bytearray(f"{socket.gethostname()}, process {os.getpid()}, since {dt.datetime.now(dt.timezone.utc):%Y-%m-%d %H:%M:%S} UTC".encode()))
     out.close()
     try:
         yield
     finally:
         fs.delete(jpath, False)
+        fs.cancelDeleteOnExit(jpath)  # the next lock of this name is another writer's
+
+
+def _first_line(fs, jpath) -> str:
+    """Content of a lock, if it is still there."""
+    try:
+        source = fs.open(jpath)
+        try:
+            return bytes(source.readAllBytes()).decode()
+        finally:
+            source.close()
+    except Exception:
+        return "holder unknown"
 
 
 def _region_folder(spark: SparkSession, path: str, region: str) -> str:
@@ -101,6 +117,13 @@ def read_regions(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.parquet(path)
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """`df`, written once to a new folder among the results and read back."""
+    path = fresh_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def append_rows(df: DataFrame, path: str) -> None:
     """Append to a log table under the single-writer lock; empty input only creates the table."""
     spark = df.sparkSession
