@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,7 +57,7 @@ def test_rules_outvote_a_single_doubt(spark):
 
 @pytest.mark.parametrize("rows", [ODD, []])
 def test_rules_on_odd_rows(spark, rows):
-    docs = odd_docs(spark, rows).drop("signals", "votes", "kept")
+    docs = odd_docs(spark, rows).drop("signals")
     judged = jobs.judged_by_rules(docs.withColumn("signals", rules.text_signals("text"))).collect()
     assert len(judged) == len(rows) and all(r["base_failed"] is not None and r["kept"] is not None for r in judged)
 
@@ -96,3 +97,39 @@ def test_page_links_are_absolute_only(spark):
     pages = spark.createDataFrame([("http://a.org/", html), ("http://n.org/", None)], "url string, html string")
     assert [tuple(r) for r in urls.page_links(pages).collect()] == [
         ("http://a.org/", "https://b.org/x?y"), ("http://a.org/", "http://c.org/z")]
+
+
+def test_rule_accuracies_are_found_from_votes_alone(spark):
+    """Votes drawn from known shares give these shares' log odds back, whatever was assumed."""
+    rng = np.random.default_rng(4)
+    good = rng.random(60_000) < 0.7
+    on_bad, on_good = np.array([[0.6, 0.02], [0.4, 0.05], [0.7, 0.1], [0.5, 0.03], [0.3, 0.01], [0.5, 0.08], [0.45, 0.04]]).T
+    draw = rng.random((len(good), len(rules.RULES)))
+    p_bad = np.where(good[:, None], on_good, on_bad)
+    votes = np.where(draw < p_bad, rules.BAD, np.where(draw < p_bad + 0.1 * (1 - p_bad), rules.ABSTAIN, rules.GOOD))
+    patterns, counts = np.unique(votes, axis=0, return_counts=True)
+    voted = spark.createDataFrame([(p.tolist(), int(n)) for p, n in zip(patterns, counts)], "votes array<int>, n long")
+    model = rules.fit_rules(voted.select("votes", F.explode(F.sequence(F.lit(1), "n"))))
+    for found, p, q in zip(model, on_bad, on_good):
+        assert found[rules.BAD] == pytest.approx(np.log(q / p), abs=0.25)
+        assert found[rules.GOOD] == pytest.approx(np.log((1 - q) / (1 - p)), abs=0.25)
+    assert model[-1][0] == pytest.approx(np.log(0.7 / 0.3), abs=0.1)
+
+
+def test_trust_equals_a_plain_pagerank(spark):
+    rng = np.random.default_rng(6)
+    links = {(a, b) for a, b in rng.integers(0, 25, (70, 2)).tolist() if a != b} | {(k, k + 1) for k in range(30, 60)}
+    seeds = {0: (3, 0), 4: (1, 0), 7: (0, 2), 60: (0, 2)}
+    got = {r["host"]: (r["trust"], r["distrust"]) for r in urls.host_trust(
+        spark.createDataFrame([(f"h{k}", a, b) for k, (a, b) in seeds.items()], "host string, n_allow long, n_block long"),
+        spark.createDataFrame([(f"http://h{a}/x", f"http://h{b}/y") for a, b in links], "source string, target string")).collect()}
+    for kind in (0, 1):
+        step = np.zeros((61, 61))
+        for a, b in links:
+            step[(b, a) if kind == 0 else (a, b)] = 1
+        step /= np.maximum(1, step.sum(axis=0))
+        start = np.array([seeds.get(k, (0, 0))[kind] for k in range(61)], float)
+        start /= start.sum()
+        want = np.linalg.solve(np.eye(61) - urls.DAMPING * step, (1 - urls.DAMPING) * start)
+        assert all(got.get(f"h{k}", (0, 0))[kind] == pytest.approx(want[k], abs=urls.TOLERANCE) for k in range(61))
+    assert got["h30"][1] > 0 == got["h30"][0]  # thirty links away from the blocked host

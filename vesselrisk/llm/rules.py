@@ -31,10 +31,12 @@ RULES = {
                     "word_chars between 3 * n_words and 10 * n_words"),
 }
 #: What is assumed before any text is seen: each class's share of the texts, and the shares of votes
-#: against, abstentions and votes for that a rule casts on it. A bad text breaks few of the rules. The
-#: assumption weighs as much as all texts together, so that rules which never break together still count.
+#: against, abstentions and votes for that a rule casts on it. A bad text breaks few of the rules.
 ASSUMED = {"bad": (0.1, {BAD: 0.2, ABSTAIN: 0.05, GOOD: 0.75}), "good": (0.9, {BAD: 0.0005, ABSTAIN: 0.0595, GOOD: 0.94})}
 
+#: Number of texts that the assumption weighs as much as.
+ASSUMED_TEXTS = 100
+
 
 def _let(value: Column, body) -> Column:
     """`body(value)`, with `value` worked out once however often the body uses it."""
@@ -45,7 +47,8 @@ def _repeated_words(words: Column) -> Column:
     """Words inside three-word windows that occur at least twice in the text.
 
     Each window becomes one number, its hash above its position, so that one sort brings equal
-    windows together; the hash keeps 64 bits less those that the position needs.
+    windows together; the hash keeps 64 bits less those that the position needs. Windows of equal hashes
+    count only if their words are equal too.
     """
     n = F.size(words) - 2
     bits = F.ceil(F.log2(F.greatest(n, F.lit(1)) + 1)).cast("int")
@@ -54,11 +57,18 @@ def _repeated_words(words: Column) -> Column:
         def same(x, i):
             return F.call_function("shiftright", x, bits) == F.call_function("shiftright", F.get(sorted_windows, i), bits)
 
-        twice = F.filter(sorted_windows, lambda x, i: F.coalesce(same(x, i - 1), F.lit(False))
-                         | F.coalesce(same(x, i + 1), F.lit(False)))
-        starts = F.array_sort(F.transform(twice, lambda x: x.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1)))
+        def either(holds):
+            return F.coalesce(holds(-1), F.lit(False)) | F.coalesce(holds(1), F.lit(False))
+
+        alike = F.filter(sorted_windows, lambda x, i: either(lambda step: same(x, i + step)))
+        places = F.transform(alike, lambda x: x.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1).cast("int"))
+
+        def same_words(p, q):
+            return (F.get(words, p) == F.get(words, q)) & (F.get(words, p + 1) == F.get(words, q + 1)) & (F.get(words, p + 2) == F.get(words, q + 2))
+
+        starts = _let(places, lambda at: F.array_sort(F.filter(at, lambda p, i: either(lambda step: same_words(p, F.get(at, i + step))))))
         return _let(starts, lambda s: F.aggregate(
-            F.transform(s, lambda p, i: F.least(F.lit(3).cast("long"), F.coalesce(F.get(s, i + 1) - p, F.lit(3).cast("long")))),
+            F.transform(s, lambda p, i: F.least(F.lit(3), F.coalesce(F.get(s, i + 1) - p, F.lit(3))).cast("long")),
             F.lit(0).cast("long"), lambda a, x: a + x))
 
     windows = F.transform(F.slice(words, 1, F.greatest(n, F.lit(0))), lambda w, i: F.call_function(
@@ -88,19 +98,18 @@ def text_signals(text: Column | str) -> Column:
 
 
 def rule_votes(signalled: DataFrame, signals: str = "signals") -> DataFrame:
-    """`signalled` with a column `votes`: per rule -1 against the text, 1 for it, or 0."""
+    """`signalled` with a column `votes`: per rule -1 against the text, 1 for it, or 0. It replaces one of that name."""
     def vote(against, in_favour):
         return (F.when(F.expr(against), BAD).when(F.expr(in_favour), GOOD).otherwise(ABSTAIN))
 
-    flat = signalled.select(F.struct(*signalled.columns).alias("row"), f"{signals}.*")
+    flat = signalled.select(F.struct(*[c for c in signalled.columns if c != "votes"]).alias("row"), f"{signals}.*")
     return flat.select("row.*", F.array(*[vote(*r) for r in RULES.values()]).alias("votes"))
 
 
 def fit_rules(voted: DataFrame) -> list[dict[int, float]]:
     """Log odds of good quality that each vote of each rule adds; the last entry, at 0, is the prior's."""
     patterns = [(r["votes"], r["n"]) for r in voted.groupBy("votes").agg(F.count("*").alias("n")).collect()]
-    weight = max(1, sum(n for _, n in patterns))
-    counts = {c: [{v: weight * share * p for v, p in votes.items()} for _ in RULES] for c, (share, votes) in ASSUMED.items()}
+    counts = {c: [{v: ASSUMED_TEXTS * share * p for v, p in votes.items()} for _ in RULES] for c, (share, votes) in ASSUMED.items()}
     assumed = deepcopy(counts)
 
     def odds():

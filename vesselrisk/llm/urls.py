@@ -7,17 +7,21 @@ host is blocked if more distrust than trust reaches it; a host that neither reac
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vesselrisk.llm.storage import checkpointed
+from vesselrisk.llm.storage import checkpointed, written
 
-DAMPING, STEPS = 0.85, 10
+DAMPING = 0.85
+#: Share of the seeds' score that may still be moving at the end. Each step moves at most `DAMPING` times as much as the last.
+TOLERANCE = 1e-4
+STEPS = math.ceil(math.log(TOLERANCE) / math.log(DAMPING))
 #: Steps between checkpoints, which keep the lineage short.
-STEPS_AT_ONCE = 5
+STEPS_AT_ONCE = 10
 
 URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
@@ -62,7 +66,7 @@ def host_trust(seeds: DataFrame, links: DataFrame) -> DataFrame:
     both = edges.select(F.lit("trust").alias("kind"), F.col("a").alias("host"), F.col("b").alias("to")).union(
         edges.select(F.lit("distrust"), "b", "a"))
     degrees = both.groupBy("kind", "host").agg((DAMPING / F.count("*")).alias("share"))
-    steps = checkpointed(both.join(degrees, ["kind", "host"]))
+    steps = written(both.join(degrees, ["kind", "host"]))
     weights = seeds.select("host", F.explode(F.create_map(F.lit("trust"), "n_allow", F.lit("distrust"), "n_block")).alias("kind", "n"))
     totals = weights.groupBy("kind").agg(F.sum("n").alias("total"))  # two rows
     start = checkpointed(weights.where("n > 0").join(F.broadcast(totals), "kind")
