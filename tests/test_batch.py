@@ -1,9 +1,16 @@
 """Batch runs: one region's rerun touches only that region and only the anomaly log grows."""
 
+import datetime as dt
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
 from tests.conftest import data_dir
-from vesselrisk.plans.batch import run_regions
+from vesselrisk.plans import batch
+from vesselrisk.plans.batch import refresh_late_regions, run_regions
+from vesselrisk.schemas import RUN_LOG
+from vesselrisk.sinks.tables import _hadoop_fs, single_writer
 from vesselrisk.sources.tables import Tables
 
 RESULTS = ["mart_events_mpa", "mart_vessel_effort", "result_vessels", "result_mpa_scores", "result_hotspots",
@@ -32,3 +39,56 @@ def test_single_region_rerun(spark, tmp_path):
     assert again[0]["anomalies_count"] == log_after.where("region = 'amber_shelf'").count()
     runs = spark.read.parquet(out + "/pipeline_runs")
     assert runs.count() == len(first) + 1
+
+
+def test_failing_export_is_logged_as_a_failed_run(spark, tmp_path, monkeypatch):
+    def fail(*_):
+        raise OSError("no space left")
+
+    monkeypatch.setattr(batch, "mpa_tiles", fail)
+    out = str(tmp_path / "run")
+    with pytest.raises(RuntimeError):
+        run_regions(spark, Tables(spark, data_dir("sf0.001")), ["amber_shelf"], out)
+    runs = spark.read.parquet(out + "/pipeline_runs").collect()
+    assert [(r["region"], r["failed"], r["rows_processed"], r["anomalies_count"]) for r in runs] == [("amber_shelf", True, 0, 0)]
+
+
+def test_refresh_touches_late_regions_only_and_repeats_nothing(spark, tmp_path):
+    until = dt.datetime(2025, 4, 10)
+    now, past, out = Tables(spark, data_dir("sf0.001")), Tables(spark, data_dir("sf0.001")), str(tmp_path / "run")
+    past.raw_vessel_events = past.raw_vessel_events.where(F.col("fetched_at") <= F.lit(until).cast("timestamp_ntz"))
+    log, runs = out + "/result_anomalies", str(tmp_path / "runs")
+    names = sorted(r["region"] for r in run_regions(spark, past, None, out).collect())
+    # As if that run had ended at `until`; one region's run is newer than all of its rows.
+    ended = [(n, 0, 0, 1.0, False, until if n != names[0] else dt.datetime(2026, 1, 1)) for n in names]
+    spark.createDataFrame(ended, RUN_LOG).write.parquet(runs)
+    late = {r["region"] for r in now.raw_vessel_events.where(F.col("fetched_at") > F.lit(until).cast("timestamp_ntz")).select("region").distinct().collect()}
+    late.discard(names[0])
+
+    def others():
+        tables = {name: spark.read.parquet(f"{out}/{name}").where(~F.col("region").isin(*late)) for name in RESULTS}
+        return {name: Counter(repr(tuple(r)) for r in df.collect()) for name, df in tables.items()}
+
+    def logged():
+        return {r["id"]: (r["region"], r["vessel_id"], r["ts"]) for r in spark.read.parquet(log).collect()}
+
+    untouched, before = others(), logged()
+    added = {r["id"]: (r["region"], r["vessel_id"], r["ts"]) for r in refresh_late_regions(spark, now, out, log, runs).collect()}
+    assert late and {region for region, _, _ in added.values()} <= late
+    assert others() == untouched and logged() == before | added
+    assert sorted(added) == list(range(max(before) + 1, max(before) + 1 + len(added)))
+    assert [added[k][:2] for k in sorted(added)] == sorted(a[:2] for a in added.values()) and not set(added.values()) & set(before.values())
+    assert {r["region"] for r in spark.read.parquet(runs).where("ts > '2026-06-01'").collect()} == late
+    assert refresh_late_regions(spark, now, out, log, runs).count() == 0
+    run_regions(spark, now, sorted(late)[:1], out, log, runs, only_new=True)
+    assert logged() == before | added
+
+
+def test_a_finished_writer_leaves_the_next_lock_alone(spark, tmp_path):
+    path = str(tmp_path / "log")
+    with single_writer(spark, path):
+        with pytest.raises(RuntimeError, match="process"), single_writer(spark, path):
+            pass
+    fs, lock = _hadoop_fs(spark, path + ".writer.lock")
+    assert not fs.exists(lock)
+    assert not fs.cancelDeleteOnExit(lock)  # nothing is left to delete when this process ends

@@ -35,12 +35,13 @@ def test_utc_parsing_ignores_session_zone(spark):
 
 def test_month_ranges_and_box(spark):
     regions = spark.createDataFrame(
-        [("a", [-92.5, -1.8, -88.5, 1.8], dt.date(2024, 1, 1), dt.date(2024, 3, 31)),
-         ("b", [0.0, 0.0, 1.0, 1.0], dt.date(2024, 1, 15), dt.date(2024, 1, 20))],
+        [("a", [12.5, -40.0, 17.0, -36.5], dt.date(2022, 11, 9), dt.date(2023, 2, 3)),
+         ("b", [0.0, 0.0, 1.0, 1.0], dt.date(2023, 6, 7), dt.date(2023, 6, 7))],
         "region string, bbox array<double>, date_start date, date_end date")
     got = sorted((r[0], r[1], r[2]) for r in month_ranges(regions).collect())
-    assert got == [("a", dt.date(2024, 1, 1), dt.date(2024, 1, 31)), ("a", dt.date(2024, 2, 1), dt.date(2024, 2, 29)),
-                   ("a", dt.date(2024, 3, 1), dt.date(2024, 3, 31)), ("b", dt.date(2024, 1, 15), dt.date(2024, 1, 20))]
+    assert got == [("a", dt.date(2022, 11, 9), dt.date(2022, 11, 30)), ("a", dt.date(2022, 12, 1), dt.date(2022, 12, 31)),
+                   ("a", dt.date(2023, 1, 1), dt.date(2023, 1, 31)), ("a", dt.date(2023, 2, 1), dt.date(2023, 2, 3)),
+                   ("b", dt.date(2023, 6, 7), dt.date(2023, 6, 7))]
     box = {r["region"]: r for r in bbox_polygon(regions).collect()}
     assert box["b"]["ring"] == [[0.0, 0.0], [1.0, 0.0], [1.0, 1.0], [0.0, 1.0], [0.0, 0.0]]
     assert json.loads(box["b"]["geojson"]) == {"type": "Polygon", "coordinates": [box["b"]["ring"]]}

@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vesselrisk.functions.geojson import geometry_parts, parts_valid
+from vesselrisk.functions.geojson import geometry_parts
 
 # Tolerance in degrees, and the fewest points a simplified ring may keep.
 TOLERANCE_DEG = 0.001
@@ -74,7 +74,6 @@ def simplify_polygons(areas: DataFrame, tol: float = TOLERANCE_DEG) -> DataFrame
     rows = areas.where(F.col("site_id").isNotNull() & F.col("geometry").isNotNull())
     once = rows.groupBy("site_id", "layer").agg(F.min("geometry").alias("geometry"))
     parsed = once.select("site_id", "layer", geometry_parts(F.col("geometry")).alias("parts"))
-    parsed = parsed.where(parts_valid(F.col("parts")))
     parts = parsed.select("site_id", "layer", F.posexplode("parts").alias("part", "rings"))
     rings = parts.select("site_id", "layer", "part", F.posexplode("rings").alias("ring_index", "ring"))
-    return rings.mapInPandas(_simplify_batches(tol), RING_SCHEMA)
+    return rings.where("ring is not null").mapInPandas(_simplify_batches(tol), RING_SCHEMA)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from vesselrisk.functions.jsonlists import parse_list, to_json_list
 from vesselrisk.operators import (
-    anomalies, cells, evidence, marts, polygons, quality, rules, runs, serving, spatial, staging, tracks,
+    anomalies, cells, evidence, features, marts, polygons, quality, rules, runs, serving, spatial, staging, tracks,
 )
 from vesselrisk.operators.forest import isolation_forest as fit_and_score_forest
 from vesselrisk.operators.simplify import simplify_polygons as simplify_rings
@@ -21,7 +21,7 @@ from vesselrisk.operators.tiles import mpa_tiles as tile_mpas
 from vesselrisk.plans import pipeline
 from vesselrisk.sinks.anomaly_log import append_anomalies
 from vesselrisk.sinks.landing import land_missing
-from vesselrisk.sinks.tables import append_rows, read_regions, replace_regions
+from vesselrisk.sinks.tables import append_rows, read_regions, replace_regions, stored
 from vesselrisk.session import fresh_run_dir
 from vesselrisk.sources import extract
 from vesselrisk.sources.regions import bbox_polygon as region_bbox_polygon
@@ -493,3 +493,22 @@ def run_single_region(spark, d, region: str = "amber_shelf"):
     t = _t(spark, d)
     require_region(t.watch_regions, region)
     return run_regions(spark, t, [region], fresh_run_dir(spark, "batch"))
+
+
+def live_mpa_alerts(spark, d):
+    """One alert for each event inside a protected area, raised from a stream of raw events."""
+    from vesselrisk.streaming.alerts import run_mpa_alerts
+
+    t = _t(spark, d)
+    catalog = catalog_of(t.watch_regions)
+    shapes = stored(polygons.region_shapes(catalog, t.protected_areas), "shapes")
+    return run_mpa_alerts(spark, d, shapes, catalog, fresh_run_dir(spark, "alerts"))
+
+
+def export_mpa_features(spark, t: Tables, scores: DataFrame) -> DataFrame:
+    """Every region's areas as map features with simplified outline, score and rank, one per line in a folder per region."""
+    areas = polygons.extract_region_polygons(catalog_of(t.watch_regions), t.protected_areas)
+    found = stored(features.mpa_features(areas, scores, features.simplified_outlines(simplify_rings(t.protected_areas))), "area-features")
+    names = [r["region"] for r in t.watch_regions.select("region").collect()]
+    replace_regions(found.select("region", "feature"), fresh_run_dir(spark, "features") + "/mpas_geojson", names, "text")
+    return found
