@@ -22,6 +22,8 @@ TOLERANCE = 1e-4
 STEPS = math.ceil(math.log(TOLERANCE) / math.log(DAMPING))
 #: Steps between checkpoints, which keep the lineage short.
 STEPS_AT_ONCE = 10
+#: Links whose scores one task passes on; small graphs would otherwise spend most of their time and disk on tiny files.
+LINKS_PER_TASK = 500_000
 
 URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
@@ -67,15 +69,16 @@ def host_trust(seeds: DataFrame, links: DataFrame) -> DataFrame:
         edges.select(F.lit("distrust"), "b", "a"))
     degrees = both.groupBy("kind", "host").agg((DAMPING / F.count("*")).alias("share"))
     steps = written(both.join(degrees, ["kind", "host"]))
+    tasks = steps.count() // LINKS_PER_TASK + 1
     weights = seeds.select("host", F.explode(F.create_map(F.lit("trust"), "n_allow", F.lit("distrust"), "n_block")).alias("kind", "n"))
     totals = weights.groupBy("kind").agg(F.sum("n").alias("total"))  # two rows
     start = checkpointed(weights.where("n > 0").join(F.broadcast(totals), "kind")
-                         .select("kind", "host", (F.col("n") / F.col("total")).alias("score")))
+                         .select("kind", "host", (F.col("n") / F.col("total")).alias("score")).coalesce(tasks))
     scores = start
     for step in range(1, STEPS + 1):
         passed = scores.join(steps, ["kind", "host"]).select("kind", F.col("to").alias("host"), (F.col("score") * F.col("share")).alias("score"))
         scores = (passed.union(start.withColumn("score", (1 - DAMPING) * F.col("score")))
-                  .groupBy("kind", "host").agg(F.sum("score").alias("score")))
+                  .groupBy("kind", "host").agg(F.sum("score").alias("score")).coalesce(tasks))
         if step % STEPS_AT_ONCE == 0:
             scores = checkpointed(scores)
     return scores.groupBy("host").agg(*[
