@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -95,6 +96,7 @@ def brute_removed(rows, window):
 @pytest.mark.parametrize("block_bytes", [repeats.BLOCK_BYTES, 2000])
 def test_repeats_equal_a_window_by_window_search(spark, monkeypatch, block_bytes):
     monkeypatch.setattr(repeats, "BLOCK_BYTES", block_bytes)
+    monkeypatch.setattr(repeats, "RANGE_BYTES", 3 * block_bytes)
     shared = [prose(50 + k, n).split() for k, n in enumerate((12, 13, 14, 30, 80))]
     rng = random.Random(8)
     rows = []
@@ -114,6 +116,19 @@ def test_repeats_equal_a_window_by_window_search(spark, monkeypatch, block_bytes
             assert got[k]["text"] == text  # line breaks stay
 
 
+def test_windows_away_from_shared_anchors_are_left_alone():
+    passage = prose(90, 20)
+    texts = [f"{prose(91, 200)} {passage} {prose(92, 200)}", f"{prose(93, 303)} {passage}"]
+    block = repeats._Block(pa.table({"id": [1, 2], "text": [t.encode() for t in texts]}), 13)
+    found, counts = np.unique(block.anchors()[1], return_counts=True)
+    places = block.windows(found[counts > 1])
+    assert {200 + k for k in range(8)} <= set(places.tolist())
+    assert len(places) < 60  # of more than 700
+    gone = block.repeated(found[counts > 1], np.empty(0, np.uint64))
+    assert np.flatnonzero(gone).tolist() == list(range(block.starts[1] + 303, block.starts[1] + 323))
+    assert not block.repeated(np.empty(0, np.uint64), np.empty(0, np.uint64)).any()
+
+
 @pytest.mark.parametrize("rows", [ODD, []])
 def test_repeats_on_odd_rows(spark, rows):
     docs = odd_docs(spark, rows)

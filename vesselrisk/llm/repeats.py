@@ -3,11 +3,13 @@
 Passages are found by difference-cover anchors. Shorter runs of words are hashed only where the
 position modulo 7 is 0, 1 or 3. Any two positions share an offset under 7 that brings both to
 such a place, so two equal windows always share an aligned anchor. Only windows around anchors
-that occur twice are then hashed in full and compared.
+that occur twice are then hashed in full and compared, within a block of documents as between blocks.
 
 Documents are dealt into blocks of bounded size. A block sends each distinct hash once, however many
 of its documents hold it, so a passage that a third of all documents share weighs no more than
-as many hashes as there are blocks. Windows are compared by 64-bit hashes.
+as many hashes as there are blocks. Hashes meet in ranges of bounded size; a block sends a row only
+to ranges that it has hashes for, so its rows are never more than its hashes. Windows are compared by
+64-bit hashes.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -23,8 +26,8 @@ from pyspark.sql.types import StructType
 from vesselrisk.llm.words import HASHES
 
 PERIOD, COVER = 7, (0, 1, 3)
-#: UTF-8 bytes of text in a block.
-BLOCK_BYTES = 8 << 20
+#: UTF-8 bytes of text in a block, and those that a range of hashes comes from.
+BLOCK_BYTES, RANGE_BYTES = 8 << 20, 16 << 20
 
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 _FACTORS = np.random.default_rng(13).integers(0, 2**63, 4096, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -68,9 +71,12 @@ class _Block:
             near[places[self.at[places] >= k] - k] = True
         return np.flatnonzero(near & self.whole)
 
-    def repeated(self, earlier: np.ndarray) -> np.ndarray:
-        """True for words in windows of the sorted `earlier`, or that an earlier document of the block holds."""
-        places = np.flatnonzero(self.whole)
+    def repeated(self, shared: np.ndarray, earlier: np.ndarray) -> np.ndarray:
+        """True for words in windows around `shared` anchors that are among `earlier` or in an earlier document of the block.
+
+        Both arrays are sorted.
+        """
+        places = self.windows(shared)
         found, ids = self.hashes(places, self.window), self.ids[self.doc[places]]
         hit = _among(found, earlier)
         order = np.argsort(found, kind="stable")
@@ -113,20 +119,21 @@ def remove_repeats(docs: DataFrame, *, window: int = 13, key: str = "doc_id", te
     if window < PERIOD:
         raise ValueError(f"window must be at least {PERIOD} words")
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    n = total // BLOCK_BYTES + 1
+    n_blocks, n_ranges = total // BLOCK_BYTES + 1, total // RANGE_BYTES + 1
     others = [c for c in docs.columns if c not in (text, "n_words", "n_removed")]
     blocks = docs.select(
-        F.pmod(F.xxhash64(key, F.octet_length(text)), F.lit(n)).alias("block"),
+        F.pmod(F.xxhash64(key, F.octet_length(text)), F.lit(n_blocks)).alias("block"),
         F.coalesce(F.col(key).cast("long"), F.lit(2**63 - 1)).alias("id"),
         F.col(text).cast("binary").alias("text"), F.struct(*others).alias("rest"))
 
     def dealt(block: int, hashes: np.ndarray, **more: np.ndarray) -> pa.Table:
         """A row for each range of hashes that the sorted `hashes` fall into."""
-        cuts = np.searchsorted(hashes, [(k << 64) // n for k in range(n)]).tolist() + [len(hashes)]
-        full = [k for k in range(n) if cuts[k] < cuts[k + 1]]
-        parts = {c: pa.array([v[cuts[k]:cuts[k + 1]].tobytes() for k in full], pa.binary())
+        ranges = (hashes >> np.uint64(32)) * np.uint64(n_ranges) >> np.uint64(32)
+        full, cuts = np.unique(ranges, return_index=True)
+        cuts = [*cuts.tolist(), len(hashes)]
+        parts = {c: pa.array([v[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())
                  for c, v in {"hashes": hashes, **more}.items()}
-        return pa.table({"range": pa.array(full, pa.int64()), "block": pa.array([block] * len(full), pa.int64()), **parts})
+        return pa.table({"range": full.astype(np.int64), "block": np.full(len(full), block, np.int64), **parts})
 
     def anchors(key: tuple, table: pa.Table) -> pa.Table:
         found, counts = np.unique(_Block(table, window).anchors()[1], return_counts=True)
@@ -162,7 +169,8 @@ def remove_repeats(docs: DataFrame, *, window: int = 13, key: str = "doc_id", te
 
     def cut(table: pa.Table, known: pa.Table) -> pa.Table:
         block = _Block(table, window)
-        gone = block.repeated(np.sort(_joined(known["hashes"])))
+        anchor = known["anchor"]
+        gone = block.repeated(*(np.sort(_joined(known.filter(mask)["hashes"])) for mask in (anchor, pc.invert(anchor))))
         n_removed = np.bincount(block.doc[gone], minlength=len(block.texts))
         texts = [_cut(t, gone[a:a + size]) if k else t
                  for t, a, size, k in zip(block.texts, block.starts, block.sizes, n_removed)]
@@ -171,9 +179,10 @@ def remove_repeats(docs: DataFrame, *, window: int = 13, key: str = "doc_id", te
 
     of_docs = blocks.groupBy("block")
     hashes = "range long, block long, hashes binary"
-    known = of_docs.applyInArrow(anchors, f"{hashes}, twice binary").groupBy("range").applyInArrow(shared, "block long, hashes binary")
-    found = of_docs.cogroup(known.groupBy("block")).applyInArrow(windows, f"{hashes}, ids binary")
-    known = found.groupBy("range").applyInArrow(earlier, "block long, hashes binary")
+    around = of_docs.applyInArrow(anchors, f"{hashes}, twice binary").groupBy("range").applyInArrow(shared, "block long, hashes binary")
+    found = of_docs.cogroup(around.groupBy("block")).applyInArrow(windows, f"{hashes}, ids binary")
+    held = found.groupBy("range").applyInArrow(earlier, "block long, hashes binary")
+    known = around.withColumn("anchor", F.lit(True)).union(held.withColumn("anchor", F.lit(False)))
     schema = (StructType().add("text", "binary").add("rest", blocks.schema["rest"].dataType)
               .add("n_words", "long").add("n_removed", "long"))
     result = of_docs.cogroup(known.groupBy("block")).applyInArrow(cut, schema)
