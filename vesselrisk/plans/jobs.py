@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from vesselrisk.functions.jsonlists import parse_list, to_json_list
 from vesselrisk.operators import (
-    anomalies, cells, evidence, features, marts, polygons, quality, rules, runs, serving, spatial, staging, tracks,
+    anomalies, cells, evidence, features, identity, marts, meetings, polygons, quality, rules, runs, serving, spatial, staging, tracks,
 )
 from vesselrisk.operators.forest import isolation_forest as fit_and_score_forest
 from vesselrisk.operators.simplify import simplify_polygons as simplify_rings
@@ -113,6 +113,18 @@ def event_vessel_identity(spark, d):
     return extract.event_vessel_identity(staging.staged_events_unique(t.raw_vessel_events), t.vessel_registry)
 
 
+def identity_conflicts(spark, d):
+    """Vessels that broadcast another name or flag than their registry record of the day."""
+    t = _t(spark, d)
+    return identity.identity_conflicts(staging.staged_events_unique(t.raw_vessel_events), t.vessel_registry)
+
+
+def meeting_groups(spark, d):
+    """Vessels that met at sea, with the group that meetings link them to."""
+    t = _t(spark, d)
+    return meetings.meeting_groups(staging.staged_events_unique(t.raw_vessel_events), catalog_of(t.watch_regions))
+
+
 def incremental_ingest(spark, d):
     """Land the (region, dataset) pairs that haven't landed yet, and list them."""
     return land_missing(_t(spark, d), fresh_run_dir(spark, "landing"))
