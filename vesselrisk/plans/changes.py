@@ -19,12 +19,13 @@ def zoned_runs(regions: DataFrame, areas: DataFrame, earlier: DataFrame, current
     """Zoned events of both runs, with `runs` telling which of them hold the row (1, 2, or 3 for both).
 
     Most events are the same in both runs and are zoned once. Zoning tells events apart by id, so the
-    two versions of a changed event carry `runs` in front of their id meanwhile.
+    two versions of a changed event carry `runs` in front of their id meanwhile. The merged events are written
+    once: zoning reads them several times, and Spark 4.1 can misplace rows of a union in the same plan.
     """
     versions = staged_events_unique(earlier).withColumn("run", F.lit(EARLIER)).unionByName(
         staged_events_unique(current).withColumn("run", F.lit(CURRENT)))
     columns = [c for c in versions.columns if c != "run"]
-    once = persist(versions.groupBy(*columns).agg(F.sum("run").cast("int").alias("runs")))  # zoning reads it several times
+    once = persist(versions.groupBy(*columns).agg(F.sum("run").cast("int").alias("runs")))
     catalog = region_catalog(regions)
     zoned = spatial.zone_events(once.withColumn("event_id", F.concat("runs", F.lit(":"), "event_id")).drop("runs"),
                                 region_shapes(catalog, areas), catalog)
