@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from vesselrisk.functions.jsonlists import parse_list, to_json_list
 from vesselrisk.operators import (
-    anomalies, cells, evidence, features, identity, marts, meetings, polygons, quality, rules, runs, serving, spatial, staging, tracks,
+    anomalies, cells, crossings, evidence, features, identity, marts, meetings, polygons, protection, quality, rules, runs, serving, spatial,
+    staging, tracks,
 )
 from vesselrisk.operators.forest import isolation_forest as fit_and_score_forest
 from vesselrisk.operators.simplify import simplify_polygons as simplify_rings
@@ -368,6 +369,18 @@ def effort_in_mpas(spark, d):
     return marts.effort_in_areas(t.raw_effort_reports, inside, polygons.extract_region_polygons(catalog, t.protected_areas))
 
 
+def dark_crossings(spark, d):
+    """Protected areas that vessels may have crossed while their transponder was off."""
+    _, _, events, shapes = _zone_parts(spark, d)
+    return crossings.dark_crossings(pipeline.persist(crossings.dark_legs(events)), shapes)
+
+
+def protection_effect(spark, d):
+    """Per region and protection category, fishing inside against the surface covered."""
+    t, catalog, events, shapes = _zone_parts(spark, d)
+    return protection.protection_effect(events, shapes, polygons.site_names(t.protected_areas), catalog)
+
+
 def latest_near_event(spark, d):
     """Each vessel's most recent inside/edge event."""
     return marts.latest_near_event(_zoned(spark, d))
