@@ -372,13 +372,14 @@ def effort_in_mpas(spark, d):
 def dark_crossings(spark, d):
     """Protected areas that vessels may have crossed while their transponder was off."""
     _, _, events, shapes = _zone_parts(spark, d)
-    return crossings.dark_crossings(pipeline.persist(crossings.dark_legs(events)), shapes)
+    return crossings.dark_crossings(stored(crossings.dark_legs(events), "dark-legs"), stored(shapes, "shapes"))
 
 
 def protection_effect(spark, d):
     """Per region and protection category, fishing inside against the surface covered."""
     t, catalog, events, shapes = _zone_parts(spark, d)
-    return protection.protection_effect(events, shapes, polygons.site_names(t.protected_areas), catalog)
+    fishing = events.where("event_type = 'fishing'").select("region", "event_id", "event_type", "lon", "lat")
+    return protection.protection_effect(stored(fishing, "fishing"), stored(shapes, "shapes"), polygons.site_names(t.protected_areas), catalog)
 
 
 def latest_near_event(spark, d):
