@@ -169,6 +169,24 @@ def test_a_hot_cell_can_be_split(spark):
     assert "REPARTITION_BY_COL" in window[:window.index("Join")]
 
 
+def test_zones_need_few_pairs_where_many_areas_overlap(spark):
+    regions = regions_df(spark, [("r", [0.0, 0.0, 4.0, 4.0], [], 10.0)])
+    areas = areas_df(spark, [(100 + n, "Stacked", polygon(square(1.0 + n / 50, 1.0, 2.0 + n / 50, 2.0)), "wdpa") for n in range(40)])
+    events = events_df(spark, [(f"{x}-{y}", "r", 0.8 + x / 10, 0.95 + y / 4, "v", "fishing", None, None)
+                               for x in range(22) for y in range(5)])
+    catalog = region_catalog(regions)
+    staged = staging.staged_events_unique(events)
+    shapes = polygons.region_shapes(catalog, areas)
+    every = spatial.spatial_join(staged, shapes, catalog)
+    few = spatial.spatial_join(staged, shapes, catalog, deciding=True)
+
+    def zones(pairs):
+        return {(r["event_id"], r["proximity_zone"], r["mpa_id"], (r["n_near"] or 0) >= 2) for r in spatial.best_zone(staged, pairs).collect()}
+
+    assert zones(few) == zones(every)
+    assert few.count() * 3 < every.count()
+
+
 def test_effort_inside_areas_equals_a_plain_count(spark):
     d = data_dir("odd")
     t, catalog, _, shapes = jobs._zone_parts(spark, d)

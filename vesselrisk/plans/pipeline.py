@@ -22,6 +22,7 @@ from vesselrisk.operators.forest import isolation_forest
 from vesselrisk.operators.polygons import region_shapes
 from vesselrisk.operators.staging import staged_events_unique
 from vesselrisk.session import checkpoint_dir
+from vesselrisk.sinks.tables import stored
 from vesselrisk.sources.regions import region_catalog
 from vesselrisk.sources.tables import Tables
 
@@ -50,8 +51,9 @@ class Inputs:
 def transform_regions(inp: Inputs) -> DataFrame:
     """Staged, de-duplicated events of every region zoned against the region's areas."""
     catalog = region_catalog(inp.regions)
-    events = staged_events_unique(inp.raw_events)
-    shapes = region_shapes(catalog, inp.areas)
+    # Zoning reads both several times.
+    events = stored(staged_events_unique(inp.raw_events), "events")
+    shapes = stored(region_shapes(catalog, inp.areas), "shapes")
     return spatial.zone_events(events, shapes, catalog)
 
 
