@@ -175,10 +175,10 @@ def test_zones_need_few_pairs_where_many_areas_overlap(spark):
     events = events_df(spark, [(f"{x}-{y}", "r", 0.8 + x / 10, 0.95 + y / 4, "v", "fishing", None, None)
                                for x in range(22) for y in range(5)])
     catalog = region_catalog(regions)
-    staged = staging.staged_events_unique(events)
-    shapes = polygons.region_shapes(catalog, areas)
-    every = spatial.spatial_join(staged, shapes, catalog)
-    few = spatial.spatial_join(staged, shapes, catalog, deciding=True)
+    staged = staging.staged_events_unique(events).cache()
+    shapes = polygons.region_shapes(catalog, areas).cache()
+    every = spatial.spatial_join(staged, shapes, catalog).cache()
+    few = spatial.spatial_join(staged, shapes, catalog, deciding=True).cache()
 
     def zones(pairs):
         return {(r["event_id"], r["proximity_zone"], r["mpa_id"], (r["n_near"] or 0) >= 2) for r in spatial.best_zone(staged, pairs).collect()}
