@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from vesselrisk.operators import marts, rules, staging
 from vesselrisk.operators.identity import identity_conflicts
-from vesselrisk.operators.meetings import meeting_groups
+from vesselrisk.operators.meetings import meeting_groups, meetings, numbered_vessels
 from vesselrisk.plans import changes, pipeline
 from vesselrisk.sources.tables import Tables
 
@@ -44,6 +44,16 @@ def test_groups_follow_meetings_of_any_length_across_regions(spark):
     assert meeting_groups(staged(spark, []), catalog).count() == 0
 
 
+def test_meeting_pairs_hold_numbers_instead_of_long_ids(spark):
+    day = (T(2025, 1, 5), T(2025, 1, 5, 1))
+    rows = [("r", "encounter", "vessel-b", *day, 1.0, 1.0, None, None), ("r", "fishing", "vessel-a", *day, 1.0, 1.0, None, None)]
+    catalog = spark.createDataFrame([("r", 0.1)], "region string, radius_deg double")
+    numbered, vessels = numbered_vessels(staged(spark, rows))
+    met = meetings(numbered, catalog)
+    assert dict(met.dtypes)["a"] == dict(met.dtypes)["b"] == "bigint"
+    assert {n for r in met.collect() for n in (r["a"], r["b"])} == {r["number"] for r in vessels.collect()}
+
+
 def test_identity_is_held_against_the_record_of_the_day(spark):
     def seen(name, flag, day, vessel="v"):
         return "r", "fishing", vessel, T(2025, 1, day), None, 0.0, 0.0, name, flag

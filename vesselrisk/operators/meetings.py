@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vesselrisk.operators.components import connected_components
 from vesselrisk.session import checkpoint_dir
+from vesselrisk.sinks.tables import stored
 
 #: Days in a time slot, finest level first. Events longer than the last share one slot for all time.
 SLOT_DAYS = (1, 16, 256)
@@ -28,6 +29,17 @@ def _in_slots(events: DataFrame) -> DataFrame:
     return events.withColumn("level", level).select("*", F.inline(F.flatten(F.array_compact(F.array(*map(slots, range(top), SLOT_DAYS), always)))))
 
 
+def numbered_vessels(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Events that can be part of a meeting, with a number in place of the long vessel id, and the table of both.
+
+    Vessels that meet in busy waters form very many pairs, so what a pair takes up matters."""
+    known = stored(events.where(
+        "vessel_id is not null and start_ts is not null and lon is not null and lat is not null and event_type != 'gap'").select(
+        "region", "vessel_id", "event_type", "lon", "lat", "start_ts", "end_ts"), "seen")
+    vessels = stored(known.select("vessel_id").distinct().withColumn("number", F.monotonically_increasing_id()), "vessels")
+    return known.join(vessels, "vessel_id").drop("vessel_id").withColumnRenamed("number", "vessel_id"), vessels
+
+
 def meetings(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Pairs of vessels (a < b) that met, with the earliest instant they shared.
 
@@ -62,12 +74,14 @@ def meeting_groups(events: DataFrame, catalog: DataFrame) -> DataFrame:
     `events` are staged events, one row per region and id. A group is named after its lowest vessel id.
     """
     checkpoint_dir(events.sparkSession)
-    met = meetings(events, catalog).checkpoint()
-    own = (met.union(met.select("b", "a", "first_met")).groupBy(F.col("a").alias("vessel_id"))
+    numbered, vessels = numbered_vessels(events)
+    met = stored(meetings(numbered, catalog), "meetings")
+    # Each pair counts for both vessels; partial sums leave one row per vessel and task.
+    own = (met.select(F.explode(F.array("a", "b")).alias("number"), "first_met").groupBy("number")
            .agg(F.count("*").alias("n_partners"), F.min("first_met").alias("first_met")))
-    groups = connected_components(met).select(F.col("node").alias("vessel_id"), F.col("component").alias("group_id"))
-    sizes = groups.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return (groups.join(sizes, "group_id").join(own, "vessel_id")
+    groups = connected_components(met).select(F.col("node").alias("number"), "component").join(vessels, "number")
+    sizes = groups.groupBy("component").agg(F.count("*").alias("group_size"), F.min("vessel_id").alias("group_id"))
+    return (groups.join(sizes, "component").join(own, "number")
             .select("vessel_id", "group_id", "group_size", "n_partners", "first_met"))
 
 
