@@ -162,11 +162,22 @@ def test_metric_zones(spark):
 
 
 def test_a_hot_cell_can_be_split(spark):
-    """Candidate pairs are dealt out by point between the cell join and the window over them."""
+    """Nothing needs the partitions of the join of points with cells, and points aren't shuffled again after it."""
     _, catalog, events, shapes = jobs._zone_parts(spark, data_dir("sf0.001"))
-    plan = spatial.spatial_join(events, shapes, catalog)._jdf.queryExecution().executedPlan().toString()
-    window = plan[plan.index("Window [max("):]
-    assert "REPARTITION_BY_COL" in window[:window.index("Join")]
+    for found in (spatial.spatial_join(events, shapes, catalog), spatial.zone_events(events, shapes, catalog)):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        after = plan[:plan.index("Join")]
+        assert not any(step in after for step in ("Exchange", "Aggregate", "Window", "Sort ["))
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_zones_settled_by_cell_equal_those_of_all_pairs(spark, sf):
+    t, catalog, events, shapes = jobs._zone_parts(spark, data_dir(sf))
+    events, shapes = events.cache(), shapes.cache()
+    places = t.raw_vessel_events.select("region", "position.lon", "position.lat")
+    told = ["region", "event_id", "proximity_zone", "mpa_id"]
+    want = sorted(map(str, spatial.best_zone(events, spatial.spatial_join(events, shapes, catalog)).select(*told).collect()))
+    assert sorted(map(str, spatial.zone_events(events, shapes, catalog, places).select(*told).collect())) == want
 
 
 def test_zones_need_few_pairs_where_many_areas_overlap(spark):

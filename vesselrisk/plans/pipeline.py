@@ -7,8 +7,7 @@
                                 ├─ hex cells ─ hotspots                               │
                                 └──────────── latest near event ─ anomalies ─── area scores
 
-Zoned events feed five consumers, so they are checkpointed to the shared checkpoint folder
-once per run rather than recomputed.
+Zoned events feed five consumers, so they are stored once per run rather than recomputed.
 """
 
 from __future__ import annotations
@@ -21,7 +20,6 @@ from vesselrisk.operators import cells, marts, rules, scoring, spatial
 from vesselrisk.operators.forest import isolation_forest
 from vesselrisk.operators.polygons import region_shapes
 from vesselrisk.operators.staging import staged_events_unique
-from vesselrisk.session import checkpoint_dir
 from vesselrisk.sinks.tables import stored
 from vesselrisk.sources.regions import region_catalog
 from vesselrisk.sources.tables import Tables
@@ -51,16 +49,15 @@ class Inputs:
 def transform_regions(inp: Inputs) -> DataFrame:
     """Staged, de-duplicated events of every region zoned against the region's areas."""
     catalog = region_catalog(inp.regions)
-    # Zoning reads both several times.
-    events = stored(staged_events_unique(inp.raw_events), "events")
+    # Zoning reads the shapes several times.
     shapes = stored(region_shapes(catalog, inp.areas), "shapes")
-    return spatial.zone_events(events, shapes, catalog)
+    places = inp.raw_events.select("region", "position.lon", "position.lat")
+    return spatial.zone_events(staged_events_unique(inp.raw_events), shapes, catalog, places)
 
 
 def persist(df: DataFrame) -> DataFrame:
-    """Cut lineage of a reused intermediate into the shared checkpoint folder."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Compute a reused intermediate once. It is stored compressed, and later steps read only the columns they need."""
+    return stored(df, "reused")
 
 
 def features_of(zoned: DataFrame, effort: DataFrame) -> DataFrame:
