@@ -1,13 +1,14 @@
 """Batch runs: one region's rerun touches only that region and only the anomaly log grows."""
 
 import datetime as dt
+import glob
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from vesselrisk.plans import batch
+from vesselrisk.plans import batch, jobs, pipeline
 from vesselrisk.plans.batch import refresh_late_regions, run_regions
 from vesselrisk.schemas import RUN_LOG
 from vesselrisk.sinks.tables import _hadoop_fs, single_writer
@@ -92,3 +93,9 @@ def test_a_finished_writer_leaves_the_next_lock_alone(spark, tmp_path):
     fs, lock = _hadoop_fs(spark, path + ".writer.lock")
     assert not fs.exists(lock)
     assert not fs.cancelDeleteOnExit(lock)  # nothing is left to delete when this process ends
+
+
+def test_features_store_only_the_columns_they_read(spark, results_dir):
+    jobs.vessel_features(spark, data_dir("sf0.001"))
+    (zoned,) = glob.glob(results_dir + "/reused-*")
+    assert set(spark.read.parquet(zoned).columns) == set(pipeline.SCORED)

@@ -25,6 +25,10 @@ from vesselrisk.sources.regions import region_catalog
 from vesselrisk.sources.tables import Tables
 
 
+#: Columns of zoned events that features and scores of vessels and areas depend on.
+SCORED = ["region", "vessel_id", "event_type", "start_ts", "end_ts", "mpa_id", "proximity_zone"]
+
+
 @dataclass
 class Inputs:
     """The raw inputs of one pipeline run."""
